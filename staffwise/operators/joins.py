@@ -1,0 +1,31 @@
+"""Joining a large table with a small summary of itself."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest summary, in rows, that is broadcast to every executor. Summaries here hold
+# one row per file, per file bucket or per partition, so they stay far below it.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_summary(
+    big: DataFrame,
+    summary: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` with ``summary``, broadcasting the summary only when its row count is
+    at most ``max_rows``; a larger summary is joined by shuffling both sides.
+
+    The summary is persisted so that counting it and joining it compute it once.
+    """
+    summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
+    if summary.count() <= max_rows:
+        return big.join(F.broadcast(summary), list(on), how)
+    return big.join(summary, list(on), how)
