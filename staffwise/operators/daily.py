@@ -53,13 +53,14 @@ def _hours(cols) -> Column:
 
 
 def daily_org(current: DataFrame) -> DataFrame:
-    """Current rows with the ORG columns as submitted and the work month."""
+    """Current rows with the ORG columns as submitted, the work month, census and hours."""
     return current.select(
         F.col("provnum").alias("PROVNUM"),
         F.col("provname").alias("PROVNAME"),
         F.col("state").alias("STATE"),
         month_of(F.col("workdate")).alias("month"),
-        "*",
+        "mdscensus",
+        *DAILY_HOUR_COLUMNS,
     )
 
 
