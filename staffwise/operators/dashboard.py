@@ -161,20 +161,22 @@ def trend_fallback(hours: DataFrame, state: str = ALL) -> DataFrame:
     return kept.select(F.lit(state).alias("view_state"), "avg_hprd")
 
 
-LEADER_ORDER = [F.desc("HPRD"), F.asc("PROVNUM"), F.asc("PROVNAME"), F.asc("STATE")]
+def leader_order() -> list[Column]:
+    """Highest ``HPRD`` first, ties by provider number, name and state ascending."""
+    return [F.desc("HPRD"), F.asc("PROVNUM"), F.asc("PROVNAME"), F.asc("STATE")]
 
 
 def leaderboard_from_top(top_export: DataFrame, state: str = ALL, k: int = 10) -> DataFrame:
     """The state's slice of the already limited overall top mart, re-sorted and cut to ``k``."""
     view = filter_state(top_export, state).withColumnRenamed("avg_total_hprd", "HPRD")
-    ranked = top_k(view, LEADER_ORDER, k)
+    ranked = top_k(view, leader_order(), k)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "PROVNAME", "STATE", "HPRD")
 
 
 def leaderboard_recomputed(hours: DataFrame, state: str = ALL, k: int = 10) -> DataFrame:
     """Filter first, then rank providers by the unweighted mean of their monthly levels."""
     per_org = filter_state(hours, state).groupBy(*ORG).agg(F.avg("total_hours").alias("HPRD"))
-    ranked = top_k(per_org, LEADER_ORDER, k)
+    ranked = top_k(per_org, leader_order(), k)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "PROVNAME", "STATE", "HPRD")
 
 
@@ -238,8 +240,8 @@ def state_leaderboards(hours: DataFrame, k: int = 10) -> DataFrame:
     per_org = hours.groupBy(*ORG).agg(F.avg("total_hours").alias("HPRD"))
     per_state = top_k_per_group(
         per_org.where(F.col("STATE").isNotNull()).withColumn("view_state", F.col("STATE")),
-        ["view_state"], LEADER_ORDER, k, salt_on=["PROVNUM"],
+        ["view_state"], leader_order(), k, salt_on=["PROVNUM"],
     )
-    overall = top_k(per_org, LEADER_ORDER, k).withColumn("view_state", F.lit(ALL))
+    overall = top_k(per_org, leader_order(), k).withColumn("view_state", F.lit(ALL))
     cols = ["view_state", F.col("rank").cast("int").alias("rank"), *ORG, "HPRD"]
     return overall.select(*cols).unionByName(per_state.select(*cols))

@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from staffwise.operators.curate import ORG
 from staffwise.operators.topk import top_k
 
-NULL_DOUBLE = F.lit(None).cast("double")
+
+
+def null_double() -> F.Column:
+    """A null of type double."""
+    return F.lit(None).cast("double")
 
 
 def provider_month_means(base: DataFrame) -> DataFrame:
@@ -43,8 +47,8 @@ def nurse_patient_ratio(base: DataFrame = None, means: DataFrame = None) -> Data
     return hours.select(
         *ORG, "month",
         F.col("total_hours").alias("nurse_hours"),
-        NULL_DOUBLE.alias("census"),
-        NULL_DOUBLE.alias("nurse_hours_per_patient"),
+        null_double().alias("census"),
+        null_double().alias("nurse_hours_per_patient"),
     )
 
 
@@ -53,8 +57,8 @@ def overtime_placeholder(base: DataFrame) -> DataFrame:
     return base.select(
         *ORG, "month",
         F.lit(0.0).alias("overtime_hours"),
-        NULL_DOUBLE.alias("base_hours"),
-        NULL_DOUBLE.alias("overtime_pct"),
+        null_double().alias("base_hours"),
+        null_double().alias("overtime_pct"),
     )
 
 
@@ -67,4 +71,4 @@ def top_staffing(base: DataFrame, k: int = 10) -> DataFrame:
 
 def top_overtime_export(top: DataFrame) -> DataFrame:
     """The exported top-providers mart: ``top_staffing`` rows with an empty overtime column."""
-    return top.select(*ORG, NULL_DOUBLE.alias("avg_overtime_pct"), "avg_total_hprd")
+    return top.select(*ORG, null_double().alias("avg_overtime_pct"), "avg_total_hprd")
