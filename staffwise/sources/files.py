@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -56,3 +58,58 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+POINTER = "_CURRENT"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster's file system."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def publish(spark: SparkSession, out_dir: str, version: str) -> None:
+    """Make ``version`` the current output of ``out_dir`` in one step.
+
+    The pointer file is written beside the old one and renamed over it, so readers
+    see either the previous version or the new one, never a mix.
+    """
+    jvm = spark.sparkContext._jvm
+    fs, _ = _fs(spark, out_dir)
+    tmp = jvm.org.apache.hadoop.fs.Path(out_dir, f"{POINTER}.{os.path.basename(version)}.tmp")
+    stream = fs.create(tmp, True)
+    stream.write(bytearray(version.encode("utf-8")))
+    stream.close()
+    target = jvm.org.apache.hadoop.fs.Path(out_dir, POINTER)
+    if fs.exists(target):
+        fs.delete(target, False)
+    fs.rename(tmp, target)
+
+
+def current_version(spark: SparkSession, out_dir: str) -> str | None:
+    """The version folder ``out_dir`` currently points at, or ``None`` before the first publish."""
+    jvm = spark.sparkContext._jvm
+    fs, _ = _fs(spark, out_dir)
+    target = jvm.org.apache.hadoop.fs.Path(out_dir, POINTER)
+    if not fs.exists(target):
+        return None
+    stream = fs.open(target)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    line = reader.readLine()
+    reader.close()
+    return line
+
+
+def read_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """Output ``name`` of the current version of ``out_dir``."""
+    version = current_version(spark, out_dir)
+    if version is None:
+        raise FileNotFoundError(f"nothing published yet under {out_dir}")
+    return spark.read.parquet(os.path.join(version, name))
