@@ -70,9 +70,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The provider-day table at ``table_path`` with the submission columns."""
-    return spark.read.schema(_table_schema()).parquet(table_path).select(*d.DAILY_COLUMNS)
+def read_current(spark: SparkSession, table_path: str, months: list[str] | None = None) -> DataFrame:
+    """The provider-day table at ``table_path`` with the submission columns; with
+    ``months``, only those work-month partitions are listed and read."""
+    table = spark.read.schema(_table_schema()).parquet(table_path)
+    if months is not None:
+        table = table.where(F.col("work_month").isin(*months))
+    return table.select(*d.DAILY_COLUMNS)
 
 
 def upsert_daily_staffing(spark: SparkSession, folder: str) -> DataFrame:

@@ -133,7 +133,9 @@ FROM g LEFT JOIN c ON g.cy_qtr = c.cy_qtr GROUP BY g.cy_qtr
 
 QUERY_SQL = {
     "upsert_daily_staffing": CURRENT_PROVIDER_DAYS_SQL,
+    "stream_daily_staffing": CURRENT_PROVIDER_DAYS_SQL,
     "total_nurse_hours": TOTAL_NURSE_HOURS_SQL,
+    "stream_daily_nurse_hours": TOTAL_NURSE_HOURS_SQL,
     "contract_overtime_pct": CONTRACT_OVERTIME_PCT_SQL,
     "daily_nurse_hours_per_patient": DAILY_NURSE_HOURS_PER_PATIENT_SQL,
     "top_overtime_facilities": TOP_OVERTIME_FACILITIES_SQL,

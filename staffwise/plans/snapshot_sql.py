@@ -169,6 +169,11 @@ HPRD_TOTALS_SQL = (
 
 CURATED_SNAPSHOT_SQL = "WITH" + _PARSED + "\nSELECT * FROM curated"
 
+INCREMENTAL_CURATED_SQL = (
+    "WITH" + _PARSED + "\nSELECT source_file, line_no, PROVNUM, PROVNAME, STATE, PROCESSING_DATE, month,"
+    " TOTAL_HPRD_REPORTED, TOTAL_HPRD_ADJ, TOTAL_HPRD FROM curated"
+)
+
 FILLED_PROVIDER_ID_SQL = "WITH" + _BASE + "\nSELECT source_file, line_no, PROVNUM FROM base"
 
 BASE_ROWS_SQL = "WITH" + _BASE + "\nSELECT * FROM base"
@@ -316,6 +321,7 @@ QUERY_SQL = {
     "coerce_measures": COERCE_MEASURES_SQL,
     "hprd_totals": HPRD_TOTALS_SQL,
     "curate_provider_snapshot": CURATED_SNAPSHOT_SQL,
+    "incremental_curate_by_file": INCREMENTAL_CURATED_SQL,
     "fill_null_provider_id": FILLED_PROVIDER_ID_SQL,
     "base_fill": BASE_ROWS_SQL,
     "curated_preview": CURATED_PREVIEW_SQL,
