@@ -112,6 +112,43 @@ def top_overtime_facilities(overtime: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), *ORG, "avg_overtime_pct")
 
 
+def weekend_staffing_gap(current: DataFrame) -> DataFrame:
+    """Per (PROVNUM, PROVNAME, STATE, month): hours per resident day on weekday and on
+    weekend work dates (Saturday and Sunday), and weekday minus weekend.
+
+    Each level is total hours over summed daily census for those dates, null when the
+    census is 0 or there are no such dates; names and states are taken as submitted.
+    """
+    weekend = F.dayofweek(F.col("workdate")).isin(1, 7)
+    hours = _hours(DAILY_HOUR_COLUMNS)
+    census = F.coalesce(F.col("mdscensus"), F.lit(0)).cast("double")
+    rows = current.select(
+        F.col("provnum").alias("PROVNUM"),
+        F.col("provname").alias("PROVNAME"),
+        F.col("state").alias("STATE"),
+        month_of(F.col("workdate")).alias("month"),
+        weekend.alias("_weekend"),
+        hours.alias("_hours"),
+        census.alias("_census"),
+    )
+    sums = rows.groupBy(*ORG, "month").agg(
+        F.sum(F.when(~F.col("_weekend"), F.col("_hours"))).alias("_wd_hours"),
+        F.sum(F.when(~F.col("_weekend"), F.col("_census"))).alias("_wd_census"),
+        F.sum(F.when(F.col("_weekend"), F.col("_hours"))).alias("_we_hours"),
+        F.sum(F.when(F.col("_weekend"), F.col("_census"))).alias("_we_census"),
+        F.count_if(~F.col("_weekend")).alias("weekday_days"),
+        F.count_if(F.col("_weekend")).alias("weekend_days"),
+    )
+    weekday = F.try_divide(F.col("_wd_hours"), F.nullif(F.col("_wd_census"), F.lit(0.0)))
+    weekend_level = F.try_divide(F.col("_we_hours"), F.nullif(F.col("_we_census"), F.lit(0.0)))
+    return sums.select(
+        *ORG, "month", "weekday_days", "weekend_days",
+        weekday.alias("weekday_hprd"),
+        weekend_level.alias("weekend_hprd"),
+        (weekday - weekend_level).alias("weekend_gap"),
+    )
+
+
 def daily_hprd_by_role(current: DataFrame) -> DataFrame:
     """Hours per resident day by role per provider number and month; names play no part."""
     grouped = current.groupBy("provnum", month_of(F.col("workdate")).alias("month")).agg(

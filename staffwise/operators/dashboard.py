@@ -114,31 +114,44 @@ def kpi_summary(hours: DataFrame, ratio: DataFrame | None, overtime: DataFrame |
     """The four headline figures of one view as values and display text.
 
     The third figure is hours per patient when the ratio mart has rows in the view,
-    else the number of states in view.
+    else the number of states in view. The three marts' views are stacked with a tag
+    and reduced by one global aggregate, so the figures come out as one row.
     """
-    view = filter_state(hours, state)
-    head = view.agg(
-        F.count_distinct("PROVNUM").alias("facilities"),
-        F.coalesce(F.avg("total_hours"), F.lit(0.0)).alias("avg_hprd"),
-        F.count_distinct("STATE").alias("states_in_view"),
-    )
-    if ratio is not None and "nurse_hours_per_patient" in ratio.columns:
-        third = filter_state(ratio, state).agg(
-            F.count(F.lit(1)).alias("_ratio_rows"),
-            F.coalesce(F.avg(finite(F.col("nurse_hours_per_patient"))), F.lit(0.0)).alias("_nhpp"),
+    null_s, null_d = F.lit(None).cast("string"), F.lit(None).cast("double")
+
+    def tagged(df: DataFrame, tag: str, provnum, state_col, measure) -> DataFrame:
+        return filter_state(df, state).select(
+            F.lit(tag).alias("_mart"), provnum.alias("_provnum"), state_col.alias("_state"), measure.alias("_x")
         )
-    else:
-        third = hours.sparkSession.createDataFrame([(0, None)], "_ratio_rows long, _nhpp double")
-    over = kpi_overtime_pct(overtime, state).select("avg_overtime_pct")
-    row = head.crossJoin(third).crossJoin(over).select(
+
+    parts = [tagged(hours, "hours", F.col("PROVNUM"), F.col("STATE"), F.col("total_hours").cast("double"))]
+    if ratio is not None and "nurse_hours_per_patient" in ratio.columns:
+        parts.append(tagged(ratio, "ratio", null_s, null_s, finite(F.col("nurse_hours_per_patient"))))
+    if overtime is not None and "overtime_pct" in overtime.columns:
+        parts.append(tagged(overtime, "overtime", null_s, null_s, finite(F.col("overtime_pct"))))
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+
+    def of(tag: str, c):
+        return F.when(F.col("_mart") == tag, c)
+
+    agg = stacked.agg(
+        F.count_distinct(of("hours", F.col("_provnum"))).alias("facilities"),
+        F.coalesce(F.avg(of("hours", F.col("_x"))), F.lit(0.0)).alias("avg_hprd"),
+        F.count_distinct(of("hours", F.col("_state"))).alias("_states"),
+        F.count_if(F.col("_mart") == "ratio").alias("_ratio_rows"),
+        F.coalesce(F.avg(of("ratio", F.col("_x"))), F.lit(0.0)).alias("_nhpp"),
+        F.avg(of("overtime", F.col("_x"))).alias("avg_overtime_pct"),
+    )
+    has_ratio = F.col("_ratio_rows") > 0
+    row = agg.select(
         F.lit(state).alias("view_state"),
         "facilities",
         "avg_hprd",
-        F.when(F.col("_ratio_rows") > 0, F.col("_nhpp")).alias("nurse_hours_per_patient"),
-        F.when(F.col("_ratio_rows") > 0, F.lit(None).cast("long")).otherwise(F.col("states_in_view")).alias(
-            "states_in_view"
-        ),
-        "avg_overtime_pct",
+        F.when(has_ratio, F.col("_nhpp")).alias("nurse_hours_per_patient"),
+        F.when(has_ratio, F.lit(None).cast("long")).otherwise(F.col("_states")).alias("states_in_view"),
+        F.coalesce(F.col("avg_overtime_pct"), null_d).alias("avg_overtime_pct"),
     )
     return _texts(row).select(*SUMMARY_COLUMNS)
 

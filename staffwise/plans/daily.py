@@ -19,6 +19,7 @@ from staffwise.operators import dashboard as dash
 from staffwise.operators import quality
 from staffwise.operators.curate import curate_provider_snapshot as _curate
 from staffwise.session import run_folder
+from staffwise.sources.files import balanced_by
 from staffwise.sources import daily_staffing, provider_extracts, write_parquet
 
 
@@ -44,10 +45,11 @@ def upsert_into(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     else:
         merged = d.latest_per_day(batch.drop("work_month"))
     merged = merged.withColumn("work_month", month_of(F.col("workdate")))
-    # Materialize before replacing the partitions the merge reads from.
-    staged = merged.checkpoint(eager=True)
+    # Materialize before replacing the partitions the merge reads from; a new table
+    # reads nothing it writes, so it is written directly.
+    staged = merged.checkpoint(eager=True) if exists else merged
     (
-        staged.repartition("work_month")
+        balanced_by(staged, "work_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("work_month")
@@ -152,6 +154,11 @@ def kpi_summary_daily(spark: SparkSession, folder: str, view_state: str = dash.A
     )
 
 
+def weekend_staffing_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekday against weekend hours per resident day per facility and month."""
+    return d.weekend_staffing_gap(current_days(spark, folder))
+
+
 def daily_hprd_by_role(spark: SparkSession, folder: str) -> DataFrame:
     """Hours per resident day by role per provider and month."""
     return d.daily_hprd_by_role(current_days(spark, folder))

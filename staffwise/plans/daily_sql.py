@@ -131,6 +131,25 @@ SELECT g.cy_qtr, sum(copies)::BIGINT AS rows, sum(missing * copies)::BIGINT AS m
 FROM g LEFT JOIN c ON g.cy_qtr = c.cy_qtr GROUP BY g.cy_qtr
 """
 
+WEEKEND_STAFFING_GAP_SQL = (
+    "WITH"
+    + _CURRENT
+    + f""",
+flagged AS (
+  SELECT provnum AS PROVNUM, provname AS PROVNAME, state AS STATE, strftime(workdate, '%Y-%m') AS month,
+    dayofweek(workdate) IN (0, 6) AS weekend, {_HOURS} AS hours, CAST(coalesce(mdscensus, 0) AS DOUBLE) AS census
+  FROM current_days
+),
+sums AS (
+  SELECT PROVNUM, PROVNAME, STATE, month,
+    count(*) FILTER (WHERE NOT weekend) AS weekday_days, count(*) FILTER (WHERE weekend) AS weekend_days,
+    sum(hours) FILTER (WHERE NOT weekend) / nullif(sum(census) FILTER (WHERE NOT weekend), 0) AS weekday_hprd,
+    sum(hours) FILTER (WHERE weekend) / nullif(sum(census) FILTER (WHERE weekend), 0) AS weekend_hprd
+  FROM flagged GROUP BY ALL
+)
+SELECT *, weekday_hprd - weekend_hprd AS weekend_gap FROM sums"""
+)
+
 QUERY_SQL = {
     "upsert_daily_staffing": CURRENT_PROVIDER_DAYS_SQL,
     "stream_daily_staffing": CURRENT_PROVIDER_DAYS_SQL,
@@ -143,4 +162,5 @@ QUERY_SQL = {
     "state_monthly_nurse_hours": STATE_MONTHLY_NURSE_HOURS_SQL,
     "hprd_reconciliation": HPRD_RECONCILIATION_SQL,
     "profile_daily_staffing": PROFILE_DAILY_STAFFING_SQL,
+    "weekend_staffing_gap": WEEKEND_STAFFING_GAP_SQL,
 }

@@ -23,7 +23,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from staffwise.operators import curate as cur
 from staffwise.session import run_folder
 from staffwise.sources import provider_extracts
-from staffwise.sources.files import path_exists
+from staffwise.sources.files import balanced_by, path_exists
 from staffwise.sources.tables import EXTRACT_TEXT_COLUMNS
 
 INCREMENTAL_COLUMNS = [
@@ -82,7 +82,7 @@ def curate_increment(spark: SparkSession, arriving: DataFrame, table_path: str,
     rows = arriving.join(todo.select("source_file"), "source_file", "left_semi")
     curated = cur.curate_provider_snapshot(rows).select(*INCREMENTAL_COLUMNS)
     (
-        curated.repartition("source_file")
+        balanced_by(curated, "source_file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file")

@@ -17,7 +17,7 @@ from staffwise.operators import dashboard as dash
 from staffwise.operators import marts
 from staffwise.operators.stats import approx_hprd_quantiles_by_state as _quantiles
 from staffwise.operators.history import provider_dimension_history as _history
-from staffwise.session import run_folder
+from staffwise.session import checkpoint_root, run_folder
 from staffwise.sources import provider_extracts, write_parquet
 from staffwise.sources.files import read_parquet_or_empty
 
@@ -230,12 +230,24 @@ def kpi_overtime_pct(spark: SparkSession, folder: str, view_state: str = dash.AL
     return dash.kpi_overtime_pct(overtime_pct_mart(spark, folder), view_state)
 
 
+def dashboard_marts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The hours, ratio and overtime marts from one computation of ``base``.
+
+    ``base`` is checkpointed to the shared folder, so the three marts read it back
+    instead of curating the extracts three times, and a lost executor does not force
+    the curation to be redone. The hours and ratio marts share one provider-month
+    aggregate.
+    """
+    checkpoint_root(spark)
+    b = base(spark, folder).checkpoint(eager=True)
+    means = marts.provider_month_means(b)
+    return marts.hours_by_org(means=means), marts.nurse_patient_ratio(means=means), marts.overtime_placeholder(b)
+
+
 def kpi_summary(spark: SparkSession, folder: str, view_state: str = dash.ALL) -> DataFrame:
     """The four headline figures of the view."""
-    b = base(spark, folder)
-    return dash.kpi_summary(
-        marts.hours_by_org(b), marts.nurse_patient_ratio(b), marts.overtime_placeholder(b), view_state
-    )
+    hours, ratio, overtime = dashboard_marts(spark, folder)
+    return dash.kpi_summary(hours, ratio, overtime, view_state)
 
 
 def monthly_trend(spark: SparkSession, folder: str, view_state: str = dash.ALL) -> DataFrame:
@@ -260,8 +272,7 @@ def leaderboard_recomputed(spark: SparkSession, folder: str, view_state: str = d
 
 def state_kpi_table(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures of every state option."""
-    b = base(spark, folder)
-    return dash.state_kpi_table(marts.hours_by_org(b), marts.nurse_patient_ratio(b), marts.overtime_placeholder(b))
+    return dash.state_kpi_table(*dashboard_marts(spark, folder))
 
 
 def state_monthly_trends(spark: SparkSession, folder: str) -> DataFrame:

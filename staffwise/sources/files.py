@@ -8,6 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def balanced_by(df: DataFrame, *cols: str) -> DataFrame:
+    """``df`` laid out for a write partitioned by ``cols``.
+
+    Rows of one partition value are gathered so each value gets few files, but the
+    rebalance lets adaptive execution split a value that holds a large share of the
+    rows across several tasks and merge small ones, where a plain repartition by
+    ``cols`` would send a hot value to a single task.
+    """
+    return df.hint("rebalance", *cols)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet, replacing any earlier version of ``path`` whole."""
     writer = df.write.mode("overwrite")

@@ -25,7 +25,7 @@ from staffwise.functions import month_of
 from staffwise.operators import daily as d
 from staffwise.plans.daily import read_current, upsert_into
 from staffwise.session import run_folder
-from staffwise.sources.files import path_exists
+from staffwise.sources.files import balanced_by, path_exists
 from staffwise.sources.tables import DAILY_STAFFING_SCHEMA
 
 NURSE_HOURS_SCHEMA = StructType(
@@ -71,7 +71,7 @@ def refresh_nurse_hours(spark: SparkSession, day_table: str, mart_path: str, mon
     current = read_current(spark, day_table, months)
     totals = d.total_nurse_hours(current)
     (
-        totals.repartition("month")
+        balanced_by(totals, "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")

@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from staffwise.operators import landing as land
 from staffwise.session import run_folder
-from staffwise.sources.files import path_exists
+from staffwise.sources.files import balanced_by, path_exists
 from staffwise.sources.tables import RAW_FILES_SCHEMA
 
 CELL_COLUMNS = ["file_path", "line_no", "column_index", "header", "value"]
@@ -53,7 +53,7 @@ def landed_line_stream(
 
 def _replace_file_partitions(df: DataFrame, path: str) -> None:
     (
-        df.repartition("file_path")
+        balanced_by(df, "file_path")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_path")
