@@ -149,6 +149,39 @@ def weekend_staffing_gap(current: DataFrame) -> DataFrame:
     )
 
 
+# Total nurse staffing floor, in hours per resident day, that a provider-day is held to
+# by default: the federal minimum total nurse staffing standard of 3.48.
+STAFFING_FLOOR_HPRD = 3.48
+
+
+def low_staffing_days(current: DataFrame, floor: float = STAFFING_FLOOR_HPRD) -> DataFrame:
+    """Per (PROVNUM, PROVNAME, STATE, month): the provider-days with a resident census,
+    and how many of them staffed below ``floor`` hours per resident day.
+
+    A day's level is its total nurse hours over its census; days with no census (null
+    or 0) have no level and are counted apart in ``days_without_census``.
+    """
+    census = F.coalesce(F.col("mdscensus"), F.lit(0))
+    level = F.try_divide(_hours(DAILY_HOUR_COLUMNS), F.nullif(census, F.lit(0)).cast("double"))
+    rows = current.select(
+        F.col("provnum").alias("PROVNUM"),
+        F.col("provname").alias("PROVNAME"),
+        F.col("state").alias("STATE"),
+        month_of(F.col("workdate")).alias("month"),
+        level.alias("_level"),
+    )
+    sums = rows.groupBy(*ORG, "month").agg(
+        F.count("_level").alias("days_with_census"),
+        F.count_if(F.col("_level").isNull()).alias("days_without_census"),
+        F.count_if(F.col("_level") < F.lit(floor)).alias("days_below_floor"),
+    )
+    return sums.select(
+        *ORG, "month", "days_with_census", "days_without_census", "days_below_floor",
+        F.try_divide(F.col("days_below_floor"), F.nullif(F.col("days_with_census"), F.lit(0)).cast("double"))
+        .alias("share_below_floor"),
+    )
+
+
 def daily_hprd_by_role(current: DataFrame) -> DataFrame:
     """Hours per resident day by role per provider number and month; names play no part."""
     grouped = current.groupBy("provnum", month_of(F.col("workdate")).alias("month")).agg(

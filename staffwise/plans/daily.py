@@ -159,6 +159,11 @@ def weekend_staffing_gap(spark: SparkSession, folder: str) -> DataFrame:
     return d.weekend_staffing_gap(current_days(spark, folder))
 
 
+def low_staffing_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider-days below the total nurse staffing floor, per facility and month."""
+    return d.low_staffing_days(current_days(spark, folder))
+
+
 def daily_hprd_by_role(spark: SparkSession, folder: str) -> DataFrame:
     """Hours per resident day by role per provider and month."""
     return d.daily_hprd_by_role(current_days(spark, folder))

@@ -150,6 +150,24 @@ sums AS (
 SELECT *, weekday_hprd - weekend_hprd AS weekend_gap FROM sums"""
 )
 
+LOW_STAFFING_DAYS_SQL = (
+    "WITH"
+    + _CURRENT
+    + f""",
+levels AS (
+  SELECT provnum AS PROVNUM, provname AS PROVNAME, state AS STATE, strftime(workdate, '%Y-%m') AS month,
+    ({_HOURS}) / nullif(coalesce(mdscensus, 0), 0) AS level
+  FROM current_days
+),
+sums AS (
+  SELECT PROVNUM, PROVNAME, STATE, month, count(level) AS days_with_census,
+    count(*) FILTER (WHERE level IS NULL) AS days_without_census,
+    count(*) FILTER (WHERE level < 3.48) AS days_below_floor
+  FROM levels GROUP BY ALL
+)
+SELECT *, days_below_floor / nullif(days_with_census, 0) AS share_below_floor FROM sums"""
+)
+
 QUERY_SQL = {
     "upsert_daily_staffing": CURRENT_PROVIDER_DAYS_SQL,
     "stream_daily_staffing": CURRENT_PROVIDER_DAYS_SQL,
@@ -163,4 +181,5 @@ QUERY_SQL = {
     "hprd_reconciliation": HPRD_RECONCILIATION_SQL,
     "profile_daily_staffing": PROFILE_DAILY_STAFFING_SQL,
     "weekend_staffing_gap": WEEKEND_STAFFING_GAP_SQL,
+    "low_staffing_days": LOW_STAFFING_DAYS_SQL,
 }
