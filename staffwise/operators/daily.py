@@ -215,6 +215,26 @@ def state_monthly_nurse_hours(current: DataFrame) -> DataFrame:
     )
 
 
+def contract_share_by_state(current: DataFrame) -> DataFrame:
+    """Per cleaned state and month: facilities, total and contract nurse hours, and the
+    share of hours worked by contract staff (null when there are no hours)."""
+    rows = current.select(
+        strip_ws(F.upper(F.col("state"))).alias("STATE"),
+        month_of(F.col("workdate")).alias("month"),
+        "provnum",
+        _hours(DAILY_HOUR_COLUMNS).alias("_hours"),
+        _hours(CONTRACT_COLUMNS).alias("_contract"),
+    )
+    grouped = rows.groupBy("STATE", "month").agg(
+        F.count_distinct("provnum").alias("facilities"),
+        F.sum("_hours").alias("total_hours"),
+        F.sum("_contract").alias("contract_hours"),
+    )
+    return grouped.withColumn(
+        "contract_share", F.try_divide(F.col("contract_hours"), F.nullif(F.col("total_hours"), F.lit(0.0)))
+    )
+
+
 def approx_facilities_by_state(current: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct facilities per cleaned state and month (HyperLogLog++ sketch)."""
     rows = current.select(

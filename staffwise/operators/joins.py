@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffwise.session import checkpoint_root
+
 # Largest summary, in rows, that is broadcast to every executor. Summaries here hold
 # one row per file, per file bucket or per partition, so they stay far below it.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -23,9 +24,11 @@ def join_summary(
     """Join ``big`` with ``summary``, broadcasting the summary only when its row count is
     at most ``max_rows``; a larger summary is joined by shuffling both sides.
 
-    The summary is persisted so that counting it and joining it compute it once.
+    The summary is checkpointed to the session's shared folder, so counting it and
+    joining it compute it once, its lineage is cut, and no cache entry outlives the job.
     """
-    summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(summary.sparkSession)
+    summary = summary.checkpoint(eager=True)
     if summary.count() <= max_rows:
         return big.join(F.broadcast(summary), list(on), how)
     return big.join(summary, list(on), how)

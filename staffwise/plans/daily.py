@@ -82,12 +82,10 @@ def read_current(spark: SparkSession, table_path: str, months: list[str] | None
 
 
 def upsert_daily_staffing(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the current provider-day table by merging the submissions quarter by quarter
-    into a Parquet table, then merging everything once more (a rerun changes nothing)."""
+    """Merge the submissions of ``folder`` into a provider-day Parquet table in a new run
+    folder and return the table; later batches merge into it with ``upsert_into``."""
     table = os.path.join(run_folder(spark, "daily_current"), "provider_days")
-    subs = daily_staffing(spark, folder)
-    upsert_into(spark, subs, table)
-    upsert_into(spark, subs, table)
+    upsert_into(spark, daily_staffing(spark, folder), table)
     return read_current(spark, table)
 
 
@@ -159,6 +157,11 @@ def weekend_staffing_gap(spark: SparkSession, folder: str) -> DataFrame:
     return d.weekend_staffing_gap(current_days(spark, folder))
 
 
+def contract_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly share of nurse hours worked by contract staff per state."""
+    return d.contract_share_by_state(current_days(spark, folder))
+
+
 def low_staffing_days(spark: SparkSession, folder: str) -> DataFrame:
     """Provider-days below the total nurse staffing floor, per facility and month."""
     return d.low_staffing_days(current_days(spark, folder))

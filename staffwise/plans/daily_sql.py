@@ -150,6 +150,19 @@ sums AS (
 SELECT *, weekday_hprd - weekend_hprd AS weekend_gap FROM sums"""
 )
 
+CONTRACT_SHARE_BY_STATE_SQL = (
+    "WITH"
+    + _CURRENT
+    + f""",
+s AS (
+  SELECT regexp_replace(upper(state), '{_STRIP}', '', 'g') AS STATE, strftime(workdate, '%Y-%m') AS month,
+    provnum, {_HOURS} AS h, {_CONTRACT} AS k FROM current_days
+)
+SELECT STATE, month, count(DISTINCT provnum) AS facilities, sum(h) AS total_hours, sum(k) AS contract_hours,
+  sum(k) / nullif(sum(h), 0) AS contract_share
+FROM s GROUP BY STATE, month"""
+)
+
 LOW_STAFFING_DAYS_SQL = (
     "WITH"
     + _CURRENT
@@ -182,4 +195,5 @@ QUERY_SQL = {
     "profile_daily_staffing": PROFILE_DAILY_STAFFING_SQL,
     "weekend_staffing_gap": WEEKEND_STAFFING_GAP_SQL,
     "low_staffing_days": LOW_STAFFING_DAYS_SQL,
+    "contract_share_by_state": CONTRACT_SHARE_BY_STATE_SQL,
 }

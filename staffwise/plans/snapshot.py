@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,13 +134,14 @@ def build_marts(
 ) -> dict[str, DataFrame]:
     """Build every staffing mart from one materialized ``base`` and write the exported ones.
 
-    ``base`` is persisted once and the provider-month grouping runs once for the
+    ``base`` is checkpointed once and the provider-month grouping runs once for the
     three marts that share it. ``extra_sql`` maps a metric name to SQL over the
     temporary view ``base``; each result is written beside the standard marts.
     Returns every mart, exported ones read back from their files.
     """
-    base_rows = cur.base_fill(curated_table).persist(StorageLevel.MEMORY_AND_DISK)
-    means = marts.provider_month_means(base_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(spark)
+    base_rows = cur.base_fill(curated_table).checkpoint(eager=True)
+    means = marts.provider_month_means(base_rows).checkpoint(eager=True)
     top = marts.top_staffing(base_rows)
     built = {
         "hours_by_org": marts.hours_by_org(means=means),
