@@ -63,8 +63,9 @@ def _replace_file_partitions(df: DataFrame, path: str) -> None:
 
 def ingest_batch(lines: DataFrame, zone: str) -> None:
     """Parse the landed files in ``lines`` and replace their partitions in ``zone``."""
-    _replace_file_partitions(land.ingest_cells(lines), os.path.join(zone, "cells"))
-    _replace_file_partitions(land.rejected_files(lines), os.path.join(zone, "rejected"))
+    split = land.split_once(lines)
+    _replace_file_partitions(land.ingest_cells(split), os.path.join(zone, "cells"))
+    _replace_file_partitions(land.rejected_files(split), os.path.join(zone, "rejected"))
 
 
 def start_ingest_stream(stream: DataFrame, zone: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
