@@ -72,3 +72,14 @@ def top_staffing(base: DataFrame, k: int = 10) -> DataFrame:
 def top_overtime_export(top: DataFrame) -> DataFrame:
     """The exported top-providers mart: ``top_staffing`` rows with an empty overtime column."""
     return top.select(*ORG, null_double().alias("avg_overtime_pct"), "avg_total_hprd")
+
+
+def staffing_by_rating(curated: DataFrame) -> DataFrame:
+    """Per curated state and overall star rating (text as extracted, null kept as a
+    value): distinct providers, rows, and the mean chosen total hours per resident per
+    day over the rows that have one."""
+    return curated.groupBy("STATE", "overall_rating").agg(
+        F.count_distinct("PROVNUM").alias("providers"),
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("TOTAL_HPRD").alias("avg_total_hprd"),
+    )

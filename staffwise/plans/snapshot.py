@@ -117,6 +117,11 @@ def top_staffing(spark: SparkSession, folder: str) -> DataFrame:
     return marts.top_staffing(base(spark, folder))
 
 
+def staffing_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean staffing level per state and overall star rating of the curated extracts."""
+    return marts.staffing_by_rating(curated(spark, folder))
+
+
 def top_overtime_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The exported top-providers mart."""
     return marts.top_overtime_export(marts.top_staffing(base(spark, folder)))

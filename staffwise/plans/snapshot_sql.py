@@ -169,6 +169,11 @@ HPRD_TOTALS_SQL = (
 
 CURATED_SNAPSHOT_SQL = "WITH" + _PARSED + "\nSELECT * FROM curated"
 
+STAFFING_BY_RATING_SQL = (
+    "WITH" + _PARSED + "\nSELECT STATE, overall_rating, count(DISTINCT PROVNUM) AS providers, count(*) AS rows,"
+    " avg(TOTAL_HPRD) AS avg_total_hprd FROM curated GROUP BY ALL"
+)
+
 INCREMENTAL_CURATED_SQL = (
     "WITH" + _PARSED + "\nSELECT source_file, line_no, PROVNUM, PROVNAME, STATE, PROCESSING_DATE, month,"
     " TOTAL_HPRD_REPORTED, TOTAL_HPRD_ADJ, TOTAL_HPRD FROM curated"
@@ -322,6 +327,7 @@ QUERY_SQL = {
     "hprd_totals": HPRD_TOTALS_SQL,
     "curate_provider_snapshot": CURATED_SNAPSHOT_SQL,
     "incremental_curate_by_file": INCREMENTAL_CURATED_SQL,
+    "staffing_by_rating": STAFFING_BY_RATING_SQL,
     "fill_null_provider_id": FILLED_PROVIDER_ID_SQL,
     "base_fill": BASE_ROWS_SQL,
     "curated_preview": CURATED_PREVIEW_SQL,
