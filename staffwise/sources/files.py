@@ -86,6 +86,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def table_stream_location(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Where a file stream finds table ``name`` of ``folder``: its own directory when the
+    table is a dataset folder, else ``folder`` with a glob matching just its file."""
+    path = os.path.join(folder, f"{name}.parquet")
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path, None
+    return folder, f"{name}.parquet"
+
+
 def publish(spark: SparkSession, out_dir: str, version: str) -> None:
     """Make ``version`` the current output of ``out_dir`` in one step.
 

@@ -25,7 +25,7 @@ from staffwise.functions import month_of
 from staffwise.operators import daily as d
 from staffwise.plans.daily import read_current, upsert_into
 from staffwise.session import run_folder
-from staffwise.sources.files import balanced_by, path_exists
+from staffwise.sources.files import balanced_by, path_exists, table_stream_location
 from staffwise.sources.tables import DAILY_STAFFING_SCHEMA
 
 NURSE_HOURS_SCHEMA = StructType(
@@ -116,7 +116,8 @@ def stream_daily_staffing(spark: SparkSession, folder: str) -> DataFrame:
     stream) to a provider-day table in a new run folder; return the table."""
     run = run_folder(spark, "daily_stream")
     table = os.path.join(run, "provider_days")
-    stream = submission_stream(spark, folder, file_glob="daily_staffing.parquet")
+    source, glob = table_stream_location(spark, folder, "daily_staffing")
+    stream = submission_stream(spark, source, file_glob=glob)
     start_upsert_stream(stream, table, os.path.join(run, "checkpoint")).awaitTermination()
     if not path_exists(spark, table):
         return spark.createDataFrame([], DAILY_STAFFING_SCHEMA)
@@ -129,7 +130,8 @@ def stream_daily_nurse_hours(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "nurse_hours_stream")
     table = os.path.join(run, "provider_days")
     mart = os.path.join(run, "total_nurse_hours")
-    stream = submission_stream(spark, folder, file_glob="daily_staffing.parquet")
+    source, glob = table_stream_location(spark, folder, "daily_staffing")
+    stream = submission_stream(spark, source, file_glob=glob)
     start_upsert_stream(stream, table, os.path.join(run, "checkpoint"), nurse_hours_mart=mart).awaitTermination()
     if not path_exists(spark, mart):
         return spark.createDataFrame([], NURSE_HOURS_SCHEMA).select(

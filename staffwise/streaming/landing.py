@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from staffwise.operators import landing as land
 from staffwise.session import run_folder
-from staffwise.sources.files import balanced_by, path_exists
+from staffwise.sources.files import balanced_by, path_exists, table_stream_location
 from staffwise.sources.tables import RAW_FILES_SCHEMA
 
 CELL_COLUMNS = ["file_path", "line_no", "column_index", "header", "value"]
@@ -104,6 +104,7 @@ def stream_raw_folder_ingest(spark: SparkSession, folder: str) -> DataFrame:
     stream) into a raw zone in a new run folder; return the zone's cells."""
     run = run_folder(spark, "raw_stream")
     zone = os.path.join(run, "raw_zone")
-    stream = landed_line_stream(spark, folder, file_glob="raw_files.parquet")
+    source, glob = table_stream_location(spark, folder, "raw_files")
+    stream = landed_line_stream(spark, source, file_glob=glob)
     start_ingest_stream(stream, zone, os.path.join(run, "checkpoint")).awaitTermination()
     return read_zone_cells(spark, zone)

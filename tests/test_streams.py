@@ -80,6 +80,14 @@ def test_registered_daily_streams_match_sql(spark, folder, name):
     assert_same(job(spark, folder), DAILY_SQL[name], folder)
 
 
+def test_daily_stream_reads_table_stored_as_dataset_folder(spark, folder, scratch_dir):
+    # The same table written as a folder of part files, as a cluster job leaves it.
+    subs = daily_staffing(spark, folder)
+    subs.repartition(4).write.parquet(os.path.join(scratch_dir, "daily_staffing.parquet"))
+    got = daily_streams.stream_daily_staffing(spark, scratch_dir)
+    assert _rows(got) == _rows(d.latest_per_day(subs))
+
+
 def test_raw_ingest_stream_in_scrambled_arrival_with_restart(spark, folder, scratch_dir):
     lines = raw_files(spark, folder)
     landing = os.path.join(scratch_dir, "landing")
@@ -111,8 +119,8 @@ def test_incremental_curation_over_runs(spark, folder, scratch_dir):
     table = os.path.join(scratch_dir, "curated")
     manifest = os.path.join(scratch_dir, "manifest")
     first = files[: len(files) // 2]
-    # Run 1: half the files; the first of them with its provider names altered, as an
-    # earlier version of that file would read.
+    # Run 1: half the files; the first of them with its provider names altered (made up
+    # for the test), standing for an earlier version of that file.
     old = extracts.where(F.col("source_file").isin(*first)).withColumn(
         "provider_name",
         F.when(F.col("source_file") == first[0], F.concat(F.lit("old "), F.col("provider_name"))).otherwise(
