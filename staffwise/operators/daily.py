@@ -9,7 +9,7 @@ reruns change nothing and an older row never replaces a newer one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffwise.functions import month_of, strip_ws
@@ -235,6 +235,57 @@ def contract_share_by_state(current: DataFrame) -> DataFrame:
     )
 
 
+# Modified z-score of Iglewicz and Hoaglin: 0.6745 * (x - median) / MAD, where 0.6745 is
+# the 0.75 quantile of the standard normal, so the score reads like a z-score on normal
+# data; 3.5 is their suggested cut-off for calling a value an outlier.
+MODIFIED_Z_SCALE = 0.6745
+OUTLIER_CUTOFF = 3.5
+
+
+def provider_month_outliers(current: DataFrame, cutoff: float = OUTLIER_CUTOFF) -> DataFrame:
+    """Provider-months whose total hours per resident day lie far from their state's
+    median for the month: the modified z-score, measured in median absolute deviations
+    (MAD) from the state-month median, beyond ``cutoff`` in either direction.
+
+    The state is the cleaned state of the current rows; a provider that submitted under
+    two states in a month is measured in each. Provider-months without a census have no
+    level and take no part; a state-month whose deviations are all zero has no scale and
+    flags nothing. The medians are exact. Their window shuffles the provider-month levels,
+    already aggregated from the daily rows, once by state and month; a group holds at
+    most one row per provider of that state.
+    """
+    rows = current.select(
+        strip_ws(F.upper(F.col("state"))).alias("STATE"),
+        month_of(F.col("workdate")).alias("month"),
+        "provnum",
+        _hours(DAILY_HOUR_COLUMNS).alias("_hours"),
+        F.coalesce(F.col("mdscensus"), F.lit(0)).alias("_census"),
+    )
+    levels = (
+        rows.groupBy("STATE", "month", "provnum")
+        .agg(F.sum("_census").cast("long").alias("census_days"), F.sum("_hours").alias("_hours"))
+        .select(
+            "STATE", "month", "provnum", "census_days",
+            F.try_divide(F.col("_hours"), F.nullif(F.col("census_days").cast("double"), F.lit(0.0))).alias("hprd"),
+        )
+        .where(F.col("hprd").isNotNull())
+    )
+    state_month = Window.partitionBy("STATE", "month")
+    centred = levels.withColumn("state_median_hprd", F.median("hprd").over(state_month))
+    scaled = centred.withColumn(
+        "state_mad", F.median(F.abs(F.col("hprd") - F.col("state_median_hprd"))).over(state_month)
+    )
+    robust_z = F.try_divide(
+        F.lit(MODIFIED_Z_SCALE) * (F.col("hprd") - F.col("state_median_hprd")),
+        F.nullif(F.col("state_mad"), F.lit(0.0)),
+    )
+    return (
+        scaled.withColumn("robust_z", robust_z)
+        .where(F.abs(F.col("robust_z")) > F.lit(cutoff))
+        .select("STATE", "month", "provnum", "census_days", "hprd", "state_median_hprd", "state_mad", "robust_z")
+    )
+
+
 def approx_facilities_by_state(current: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct facilities per cleaned state and month (HyperLogLog++ sketch)."""
     rows = current.select(

@@ -162,6 +162,11 @@ def contract_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return d.contract_share_by_state(current_days(spark, folder))
 
 
+def provider_month_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider-months staffed far above or below their state's median for the month."""
+    return d.provider_month_outliers(current_days(spark, folder))
+
+
 def low_staffing_days(spark: SparkSession, folder: str) -> DataFrame:
     """Provider-days below the total nurse staffing floor, per facility and month."""
     return d.low_staffing_days(current_days(spark, folder))

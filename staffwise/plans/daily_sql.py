@@ -181,6 +181,29 @@ sums AS (
 SELECT *, days_below_floor / nullif(days_with_census, 0) AS share_below_floor FROM sums"""
 )
 
+PROVIDER_MONTH_OUTLIERS_SQL = (
+    "WITH"
+    + _CURRENT
+    + f""",
+levels AS (
+  SELECT regexp_replace(upper(state), '{_STRIP}', '', 'g') AS STATE, strftime(workdate, '%Y-%m') AS month, provnum,
+    CAST(sum(coalesce(mdscensus, 0)) AS BIGINT) AS census_days,
+    sum({_HOURS}) / nullif(sum(coalesce(mdscensus, 0)), 0) AS hprd
+  FROM current_days GROUP BY ALL
+),
+centred AS (
+  SELECT *, median(hprd) OVER (PARTITION BY STATE, month) AS state_median_hprd FROM levels WHERE hprd IS NOT NULL
+),
+scaled AS (
+  SELECT *, median(abs(hprd - state_median_hprd)) OVER (PARTITION BY STATE, month) AS state_mad FROM centred
+),
+scored AS (
+  SELECT *, 0.6745 * (hprd - state_median_hprd) / nullif(state_mad, 0) AS robust_z FROM scaled
+)
+SELECT STATE, month, provnum, census_days, hprd, state_median_hprd, state_mad, robust_z
+FROM scored WHERE abs(robust_z) > 3.5"""
+)
+
 QUERY_SQL = {
     "upsert_daily_staffing": CURRENT_PROVIDER_DAYS_SQL,
     "stream_daily_staffing": CURRENT_PROVIDER_DAYS_SQL,
@@ -196,4 +219,5 @@ QUERY_SQL = {
     "weekend_staffing_gap": WEEKEND_STAFFING_GAP_SQL,
     "low_staffing_days": LOW_STAFFING_DAYS_SQL,
     "contract_share_by_state": CONTRACT_SHARE_BY_STATE_SQL,
+    "provider_month_outliers": PROVIDER_MONTH_OUTLIERS_SQL,
 }
