@@ -60,14 +60,14 @@ def map_texts(
     ``function`` maps a list of texts to one sequence per column of ``schema``.
     Other columns of ``docs`` are neither read nor returned.
     """
-    rows = docs.select(*keys, F.col("text").cast("binary").alias("text"))
+    rows = docs.select(*keys, F.col("text").cast("binary").alias("_text"))
     out = StructType(rows.schema.fields[:-1] + StructType.fromDDL(schema).fields)
     fields = to_arrow_schema(out)
     n_keys = len(keys)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in slices(batch, "text"):
+            for part, texts in slices(batch, "_text"):
                 made = function(texts)
                 columns = [part.column(i).cast(fields.field(i).type) for i in range(n_keys)]
                 columns += [pa.array(made[f.name], f.type) for f in list(fields)[n_keys:]]
