@@ -127,7 +127,10 @@ class PieceTransducer:
         return b"".join(map(self.output.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
 
 
-transducer = cache(PieceTransducer)
+@cache
+def transducer(model_path: str) -> PieceTransducer:
+    """The transducer of the model file, compiled once in each process."""
+    return PieceTransducer(model_path)
 
 
 def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
