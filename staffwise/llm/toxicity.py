@@ -18,7 +18,7 @@ from staffwise.llm.rows import documents, fold, keep_texts, map_texts
 from staffwise.llm.samples import labelled_documents
 from staffwise.sources.tables import read_table
 
-ORDERS = (5,)
+ORDERS = (6, 9)  # short enough for stems, long enough for what only whole word beginnings tell
 BITS = 18
 TRAINING_DOCUMENTS = 2500  # of either class
 EPOCHS = 12
