@@ -5,7 +5,7 @@ whole-stage code generation; none is a Python UDF.
 """
 
 from staffwise.functions.nulls import NULL_TOKENS, null_if_token
-from staffwise.functions.text import WHITESPACE, strip_ws, clean_provider_id, clean_provider_name, clean_state
+from staffwise.functions.text import WHITESPACE, strip_ws, clean_provider_id, clean_provider_name, clean_state, zero_pad
 from staffwise.functions.parsing import (
     DECIMAL_PATTERN,
     INFINITY_PATTERN,
@@ -27,6 +27,7 @@ __all__ = [
     "clean_provider_id",
     "clean_provider_name",
     "clean_state",
+    "zero_pad",
     "DECIMAL_PATTERN",
     "INFINITY_PATTERN",
     "INTEGER_PATTERN",

@@ -7,6 +7,8 @@ back, so no file is ever gathered into a single task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,7 @@ from staffwise.functions import (
     parse_measure,
     parse_timestamp,
 )
-from staffwise.operators.joins import join_summary
-from staffwise.operators.ordinal import with_position
+from staffwise.operators.ordinal import numbered_where
 from staffwise.sources.tables import EXTRACT_TEXT_COLUMNS
 
 KEY = ["source_file", "line_no"]
@@ -67,25 +68,30 @@ def filename_months(extracts: DataFrame) -> DataFrame:
     return files.select("source_file", month_from_filename(F.col("source_file")).alias("month"))
 
 
-def file_month_summary(dated: DataFrame, default_month: str = DEFAULT_MONTH) -> DataFrame:
+def file_month_summary(
+    dated: DataFrame, default_month: str = DEFAULT_MONTH, file_cols: Sequence[str] = ("source_file",)
+) -> DataFrame:
     """Per file: whether any row has a date month, and the month to use otherwise.
 
-    ``dated`` holds ``source_file`` and ``date_month``. The summary has one row per file.
+    ``dated`` holds ``date_month`` and the ``file_cols`` that tell files apart, ``source_file``
+    among them. The summary has one row per file.
     """
-    per_file = dated.groupBy("source_file").agg(F.count("date_month").alias("_dated_rows"))
+    per_file = dated.groupBy(*file_cols).agg(F.count("date_month").alias("_dated_rows"))
     name_month = month_from_filename(F.col("source_file"))
     return per_file.select(
-        "source_file",
+        *file_cols,
         (F.col("_dated_rows") > 0).alias("_has_dates"),
         F.when(name_month != "ALL", name_month).otherwise(F.lit(default_month)).alias("_fallback_month"),
     )
 
 
-def resolve_month_column(dated: DataFrame, default_month: str = DEFAULT_MONTH) -> DataFrame:
+def resolve_month_column(
+    dated: DataFrame, default_month: str = DEFAULT_MONTH, file_cols: Sequence[str] = ("source_file",)
+) -> DataFrame:
     """Add ``month``: the row's own date month when its file has any dates, else the file
     name's month, else ``default_month``. Fallbacks are decided per file."""
-    summary = file_month_summary(dated.select("source_file", "date_month"), default_month)
-    joined = join_summary(dated, summary, ["source_file"], "left")
+    summary = file_month_summary(dated.select(*file_cols, "date_month"), default_month, file_cols)
+    joined = dated.join(summary, list(file_cols), "left")
     month = F.when(F.col("_has_dates"), F.col("date_month")).otherwise(F.col("_fallback_month"))
     return joined.withColumn("month", month).drop("_has_dates", "_fallback_month")
 
@@ -175,17 +181,13 @@ def curate_provider_snapshot(extracts: DataFrame, default_month: str = DEFAULT_M
 
 def fill_null_provider_id(curated: DataFrame) -> DataFrame:
     """Replace a null ``PROVNUM`` with the row's 1-based position among all curated rows,
-    ordered by ``source_file`` then ``line_no``, written without padding."""
-    if not _may_have_null(curated, "PROVNUM"):
-        return curated
-    positioned = with_position(curated, ["source_file"], "line_no", name="_position")
-    return positioned.withColumn(
-        "PROVNUM", F.coalesce(F.col("PROVNUM"), F.col("_position").cast("string"))
-    ).drop("_position")
-
+    ordered by ``source_file`` then ``line_no``, written without padding.
 
-def _may_have_null(df: DataFrame, column: str) -> bool:
-    return df.schema[column].nullable
+    Only rows without a number are looked up; all others pass through unshuffled."""
+    missing = F.col("PROVNUM").isNull()
+    numbered = numbered_where(curated, missing, "source_file", "line_no", name="_position")
+    filled = numbered.withColumn("PROVNUM", F.col("_position").cast("string")).select(*curated.columns)
+    return curated.where(~missing).unionByName(filled)
 
 
 def base_fill(curated: DataFrame) -> DataFrame:

@@ -286,13 +286,20 @@ def provider_month_outliers(current: DataFrame, cutoff: float = OUTLIER_CUTOFF)
     )
 
 
-def approx_facilities_by_state(current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct facilities per cleaned state and month (HyperLogLog++ sketch)."""
+# Registers of the distinct-count sketch, as a power of two: about 0.8% standard error, and
+# near exact for small groups.
+FACILITY_SKETCH_BITS = 14
+
+
+def approx_facilities_by_state(current: DataFrame, sketch_bits: int = FACILITY_SKETCH_BITS) -> DataFrame:
+    """Estimated distinct facilities per cleaned state and month, from one sketch each."""
     rows = current.select(
         strip_ws(F.upper(F.col("state"))).alias("STATE"), month_of(F.col("workdate")).alias("month"), "provnum"
     )
     return rows.groupBy("STATE", "month").agg(
-        F.approx_count_distinct("provnum", rsd).cast("double").alias("facilities_estimate")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("provnum", F.lit(sketch_bits))), F.lit(0))
+        .cast("double")
+        .alias("facilities_estimate")
     )
 
 

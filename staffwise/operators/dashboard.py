@@ -8,7 +8,7 @@ grouping sets instead of looping over states on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffwise.operators.curate import ORG
@@ -35,14 +35,20 @@ def real_month(c: Column) -> Column:
     return F.coalesce(F.upper(c) != F.lit(ALL), F.lit(False))
 
 
+def _own_view(state: Column) -> Column:
+    """True for a state that is a view of its own: neither null nor spelled ``ALL``."""
+    return F.coalesce(state != F.lit(ALL), F.lit(False))
+
+
 def state_options(hours: DataFrame) -> DataFrame:
-    """``ALL`` first, then every distinct non-null state in ascending order, numbered from 1."""
-    states = hours.select(F.col("STATE").alias("state")).where(F.col("state").isNotNull()).distinct()
+    """``ALL`` first, then every distinct non-null state in ascending order, numbered from 1.
+
+    A state stored as ``ALL`` has no view of its own: its name already means every row."""
+    states = hours.select(F.col("STATE").alias("state")).where(_own_view(F.col("state"))).distinct()
     listed = states.select(F.lit(1).alias("_group"), "state").unionByName(
         hours.sparkSession.createDataFrame([(0, ALL)], "_group int, state string")
     )
-    ranked = top_k(listed, [F.col("_group"), F.col("state")], 1 << 30, rank_col="position")
-    return ranked.select(F.col("position").cast("int").alias("position"), "state")
+    return listed.select(F.row_number().over(Window.orderBy("_group", "state")).alias("position"), "state")
 
 
 def _one_row(view_state: str, df: DataFrame, *aggs: Column) -> DataFrame:
@@ -199,10 +205,10 @@ def leaderboard_recomputed(hours: DataFrame, state: str = ALL, k: int = 10) -> D
 def _by_view(df: DataFrame, extra_keys: list[str], *aggs: Column) -> DataFrame:
     """Aggregates per (STATE, extra keys) and per (extra keys) over all rows, tagged with
     ``view_state``: the state for the first, ``ALL`` for the second. Rows with a null
-    state belong only to the ``ALL`` view."""
+    state, or one spelled ``ALL``, belong only to the ``ALL`` view."""
     sets = [[F.col("STATE"), *[F.col(k) for k in extra_keys]], [F.col(k) for k in extra_keys]]
     grouped = df.groupingSets(sets, "STATE", *extra_keys).agg(*aggs, F.grouping("STATE").alias("_all"))
-    tagged = grouped.where((F.col("_all") == 1) | F.col("STATE").isNotNull())
+    tagged = grouped.where((F.col("_all") == 1) | _own_view(F.col("STATE")))
     view = F.when(F.col("_all") == 1, F.lit(ALL)).otherwise(F.col("STATE"))
     return tagged.withColumn("view_state", view).drop("_all", "STATE")
 
@@ -252,7 +258,7 @@ def state_leaderboards(hours: DataFrame, k: int = 10) -> DataFrame:
     """
     per_org = hours.groupBy(*ORG).agg(F.avg("total_hours").alias("HPRD"))
     per_state = top_k_per_group(
-        per_org.where(F.col("STATE").isNotNull()).withColumn("view_state", F.col("STATE")),
+        per_org.where(_own_view(F.col("STATE"))).withColumn("view_state", F.col("STATE")),
         ["view_state"], leader_order(), k, salt_on=["PROVNUM"],
     )
     overall = top_k(per_org, leader_order(), k).withColumn("view_state", F.lit(ALL))

@@ -1,53 +1,44 @@
-"""Exact row positions without moving all rows into one task.
-
-A window with no partition would send every row to a single task. Instead the rows
-are cut into buckets of at most ``bucket_rows`` consecutive order values; each bucket
-is numbered on its own, and a small summary of bucket sizes gives every bucket its
-offset. The order column must be unique within a group, which bounds every bucket.
-"""
+"""Exact row positions without moving all rows into one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffwise.operators.joins import join_summary
-
 BUCKET_ROWS = 1 << 16
 
 
-def with_position(
+def numbered_where(
     df: DataFrame,
-    order_cols: Sequence[str],
+    wanted: Column,
+    group_col: str,
     seq_col: str,
     name: str = "position",
-    group_cols: Sequence[str] = (),
     bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
-    """Add ``name``, the 1-based position of each row when rows are ordered by
-    ``order_cols`` then ``seq_col`` (an integer column).
+    """The rows of ``df`` that satisfy ``wanted``, with their 1-based position among all rows
+    ordered by ``group_col`` then ``seq_col`` (an integer column) in ``name``.
 
-    With ``group_cols`` the position restarts at 1 in every group; ``group_cols`` must
-    be a prefix of ``order_cols`` or empty. ``(order_cols, seq_col)`` must identify a row.
+    Rows are counted in buckets of ``bucket_rows`` consecutive order values. Only buckets
+    that hold a wanted row are numbered, each on its own, and start after the rows of the
+    groups and buckets before them. The one window over the whole table has a row per group.
+    ``(group_col, seq_col)`` must identify a row; rows with the same pair are numbered in any order.
     """
-    keys = list(order_cols)
-    bucket = F.floor(F.col(seq_col) / F.lit(bucket_rows)).alias("_bucket")
-    bucketed = df.withColumn("_bucket", bucket)
-    sizes = bucketed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    offset_window = Window.orderBy(*keys, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    if group_cols:
-        offset_window = (
-            Window.partitionBy(*group_cols).orderBy(*keys, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        )
-    offsets = sizes.select(
-        *keys, "_bucket", F.coalesce(F.sum("_rows").over(offset_window), F.lit(0)).alias("_offset")
+    before = (Window.unboundedPreceding, -1)
+    bucketed = df.withColumn("_bucket", F.floor(F.col(seq_col) / F.lit(bucket_rows)))
+    sizes = bucketed.groupBy(F.col(group_col).alias("_group"), F.col("_bucket").alias("_part")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(wanted).alias("_wanted")
     )
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(seq_col)
-    numbered = bucketed.withColumn("_in_bucket", F.row_number().over(in_bucket))
-    return (
-        join_summary(numbered, offsets, [*keys, "_bucket"], "inner")
-        .withColumn(name, F.col("_offset") + F.col("_in_bucket"))
-        .drop("_bucket", "_in_bucket", "_offset")
+    groups = sizes.groupBy(F.col("_group").alias("_whole")).agg(F.sum("_rows").alias("_group_rows"))
+    groups = groups.select("_whole", F.sum("_group_rows").over(Window.orderBy("_whole").rowsBetween(*before)).alias("_start"))
+    in_group = Window.partitionBy("_group").orderBy("_part").rowsBetween(*before)
+    offsets = (
+        sizes.withColumn("_earlier", F.sum("_rows").over(in_group))
+        .where(F.col("_wanted") > 0)
+        .join(groups, F.col("_group").eqNullSafe(F.col("_whole")))
+        .select("_group", "_part", (F.coalesce("_start", F.lit(0)) + F.coalesce("_earlier", F.lit(0))).alias("_offset"))
     )
+    same_bucket = F.col(group_col).eqNullSafe(F.col("_group")) & F.col("_bucket").eqNullSafe(F.col("_part"))
+    place = F.row_number().over(Window.partitionBy("_group", "_part").orderBy(seq_col))
+    numbered = bucketed.join(offsets, same_bucket).withColumn(name, F.col("_offset") + place)
+    return numbered.where(wanted).select(*df.columns, name)

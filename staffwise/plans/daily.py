@@ -7,7 +7,9 @@ exact repeats count once.
 
 from __future__ import annotations
 
+import json
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +21,9 @@ from staffwise.operators import dashboard as dash
 from staffwise.operators import quality
 from staffwise.operators.curate import curate_provider_snapshot as _curate
 from staffwise.session import run_folder
-from staffwise.sources.files import balanced_by
 from staffwise.sources import daily_staffing, provider_extracts, write_parquet
+from staffwise.sources.files import balanced_by, current_version, publish, subfolders
+from staffwise.sources.tables import DAILY_STAFFING_SCHEMA
 
 
 def current_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,57 +31,56 @@ def current_days(spark: SparkSession, folder: str) -> DataFrame:
     return d.latest_per_day(daily_staffing(spark, folder))
 
 
-def upsert_into(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
-    """Merge ``batch`` into the provider-day table at ``table_path``.
+def touched_months(batch: DataFrame) -> list[str | None]:
+    """The distinct work months of a batch: a calendar-bounded handful of values."""
+    return [r.m for r in batch.select(month_of(F.col("workdate")).alias("m")).distinct().collect()]
 
-    The table is partitioned by work month; only months the batch touches are read,
-    merged and replaced (dynamic partition overwrite), so a batch costs its months,
-    not the whole table. Rerunning a batch leaves the table unchanged, and an older
-    submission never replaces a newer one.
-    """
-    batch = batch.select(*d.DAILY_COLUMNS).withColumn("work_month", month_of(F.col("workdate")))
-    exists = _exists(spark, table_path)
-    if exists:
-        touched = batch.select("work_month").distinct()
-        old = spark.read.schema(_table_schema()).parquet(table_path).join(touched, "work_month", "left_semi")
-        merged = d.merge_submissions(old.drop("work_month"), batch.drop("work_month"))
-    else:
-        merged = d.latest_per_day(batch.drop("work_month"))
-    merged = merged.withColumn("work_month", month_of(F.col("workdate")))
-    # Materialize before replacing the partitions the merge reads from; a new table
-    # reads nothing it writes, so it is written directly.
-    staged = merged.checkpoint(eager=True) if exists else merged
-    (
-        balanced_by(staged, "work_month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("work_month")
-        .parquet(table_path)
-    )
 
+def _month_folders(spark: SparkSession, table_path: str) -> dict[str, str]:
+    """Where the current rows of each work month lie, by month folder name."""
+    return json.loads(current_version(spark, table_path) or "{}")
 
-def _table_schema():
-    from pyspark.sql.types import StringType, StructField, StructType
 
-    from staffwise.sources.tables import DAILY_STAFFING_SCHEMA
+def _read_months(spark: SparkSession, table_path: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], DAILY_STAFFING_SCHEMA).select(*d.DAILY_COLUMNS)
+    paths = [os.path.join(table_path, folder) for folder in folders]
+    return spark.read.schema(DAILY_STAFFING_SCHEMA).parquet(*paths).select(*d.DAILY_COLUMNS)
 
-    return StructType(DAILY_STAFFING_SCHEMA.fields + [StructField("work_month", StringType())])
 
+def _month_key(month: str | None) -> str:
+    return f"work_month={month or '__HIVE_DEFAULT_PARTITION__'}"
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
 
+def upsert_into(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
+    """Merge ``batch`` into the provider-day table at ``table_path``.
 
-def read_current(spark: SparkSession, table_path: str, months: list[str] | None = None) -> DataFrame:
+    The table keeps a folder per work month. Only months that the batch touches are read
+    and merged; their new rows go to a new folder, and the table then points at it in one
+    step. A run stopped before that step leaves the table as it was, and rerunning the
+    batch completes it. Rerunning a finished batch changes no row, and an older submission
+    never replaces a newer one. Superseded folders stay for readers that still use them.
+    """
+    folders = _month_folders(spark, table_path)
+    months = [_month_key(m) for m in touched_months(batch)]
+    if not months:
+        return
+    old = _read_months(spark, table_path, [folders[m] for m in months if m in folders])
+    merged = d.merge_submissions(old, batch).withColumn("work_month", month_of(F.col("workdate")))
+    version = f"batch-{uuid.uuid4().hex}"
+    target = os.path.join(table_path, version)
+    write_parquet(balanced_by(merged, "work_month"), target, partition_by=["work_month"])
+    written = {month: f"{version}/{month}" for month in subfolders(spark, target)}
+    publish(spark, table_path, json.dumps(folders | written))
+
+
+def read_current(spark: SparkSession, table_path: str, months: list[str | None] | None = None) -> DataFrame:
     """The provider-day table at ``table_path`` with the submission columns; with
-    ``months``, only those work-month partitions are listed and read."""
-    table = spark.read.schema(_table_schema()).parquet(table_path)
+    ``months``, only the folders of those work months are listed and read."""
+    folders = _month_folders(spark, table_path)
     if months is not None:
-        table = table.where(F.col("work_month").isin(*months))
-    return table.select(*d.DAILY_COLUMNS)
+        folders = {m: folders[m] for m in map(_month_key, months) if m in folders}
+    return _read_months(spark, table_path, list(folders.values()))
 
 
 def upsert_daily_staffing(spark: SparkSession, folder: str) -> DataFrame:

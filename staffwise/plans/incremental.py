@@ -8,13 +8,15 @@ so curating one file never changes another file's rows.
 
 The curated table is partitioned by ``source_file``; a reprocessed file's partition
 is replaced whole (dynamic partition overwrite), so readers never see a mix of its
-old and new rows. The manifest is rewritten after the table, so a run stopped between
-the two simply reprocesses the same files on restart and writes the same rows again.
+old and new rows. A new version of the manifest is published after the table is written,
+so a run stopped at any point simply reprocesses the same files on restart and writes the
+same rows again.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from staffwise.operators import curate as cur
 from staffwise.session import run_folder
 from staffwise.sources import provider_extracts
-from staffwise.sources.files import balanced_by, path_exists
+from staffwise.sources.files import balanced_by, current_version, publish
 from staffwise.sources.tables import EXTRACT_TEXT_COLUMNS
 
 INCREMENTAL_COLUMNS = [
@@ -52,8 +54,11 @@ def file_fingerprints(extracts: DataFrame) -> DataFrame:
 
     The sums do not depend on row order and change when any value of any row changes;
     they are combined on the map side, so a file of any size costs one small aggregate.
+    Spark's hashes pass over nulls, so each value is hashed with a flag that says whether it
+    is there: moving a value to an empty neighbouring column changes the sums.
     """
-    cols = ["line_no", *EXTRACT_TEXT_COLUMNS]
+    values = ["line_no", *EXTRACT_TEXT_COLUMNS]
+    cols = [*values, *[F.col(c).isNull() for c in values]]
     return extracts.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("hash_a"),
@@ -64,9 +69,10 @@ def file_fingerprints(extracts: DataFrame) -> DataFrame:
 def files_to_curate(spark: SparkSession, arriving: DataFrame, manifest_path: str) -> DataFrame:
     """Fingerprints of the arriving files that are new or changed since the manifest."""
     prints = file_fingerprints(arriving)
-    if not path_exists(spark, manifest_path):
+    version = current_version(spark, manifest_path)
+    if version is None:
         return prints
-    done = spark.read.parquet(manifest_path)
+    done = spark.read.parquet(os.path.join(manifest_path, version))
     return prints.join(done, ["source_file", "rows", "hash_a", "hash_b"], "left_anti")
 
 
@@ -88,12 +94,13 @@ def curate_increment(spark: SparkSession, arriving: DataFrame, table_path: str,
         .partitionBy("source_file")
         .parquet(table_path)
     )
-    if path_exists(spark, manifest_path):
-        kept = spark.read.parquet(manifest_path).join(todo.select("source_file"), "source_file", "left_anti")
-        manifest = kept.unionByName(todo).checkpoint(eager=True)
-    else:
-        manifest = todo
-    manifest.write.mode("overwrite").parquet(manifest_path)
+    manifest, earlier = todo, current_version(spark, manifest_path)
+    if earlier is not None:
+        done = spark.read.parquet(os.path.join(manifest_path, earlier))
+        manifest = done.join(todo.select("source_file"), "source_file", "left_anti").unionByName(todo)
+    version = f"files-{uuid.uuid4().hex}"
+    manifest.write.parquet(os.path.join(manifest_path, version))
+    publish(spark, manifest_path, version)
     return n_files
 
 

@@ -9,18 +9,18 @@ figure when the view has rows but no dated month.
 
 The answer is one small DataFrame with a row per displayed item:
 ``section`` (``kpi``, ``trend``, ``trend_fallback`` or ``leaderboard``), ``position``
-within the section, ``label``, ``state`` (leaderboard rows), ``value`` and display ``text``.
+within the section, ``label`` (the figure's name, the month or the provider), ``state``
+(leaderboard rows), ``value`` and display ``text``. Captions are left to whoever shows it.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffwise.operators import dashboard as dash
-from staffwise.operators.topk import top_k
 from staffwise.plans.snapshot import build_marts, run_curation
 from staffwise.session import run_folder
 from staffwise.sources import provider_extracts
@@ -49,9 +49,9 @@ def _usable(df: DataFrame | None, column: str) -> DataFrame | None:
 
 def _kpi_rows(summary: DataFrame) -> DataFrame:
     """The one-row headline summary as four labelled rows."""
-    third_label = F.when(F.col("nurse_hours_per_patient").isNotNull(), F.lit("Avg Nurse Hrs/Patient")).otherwise(
-        F.lit("States in View")
-    )
+    third_label = F.when(
+        F.col("nurse_hours_per_patient").isNotNull(), F.lit("nurse_hours_per_patient")
+    ).otherwise(F.lit("states_in_view"))
     third_value = F.coalesce(F.col("nurse_hours_per_patient"), F.col("states_in_view").cast("double"))
 
     def item(position, label, value, text):
@@ -61,10 +61,10 @@ def _kpi_rows(summary: DataFrame) -> DataFrame:
         )
 
     items = F.array(
-        item(1, F.lit("Facilities"), F.col("facilities"), F.col("facilities_text")),
-        item(2, F.lit("Avg Staffing (HPRD)"), F.col("avg_hprd"), F.col("avg_hprd_text")),
+        item(1, F.lit("facilities"), F.col("facilities"), F.col("facilities_text")),
+        item(2, F.lit("avg_hprd"), F.col("avg_hprd"), F.col("avg_hprd_text")),
         item(3, third_label, third_value, F.col("third_text")),
-        item(4, F.lit("Avg Overtime %"), F.col("avg_overtime_pct"), F.col("overtime_text")),
+        item(4, F.lit("avg_overtime_pct"), F.col("avg_overtime_pct"), F.col("overtime_text")),
     )
     return summary.select(F.inline(items)).select(
         F.lit("kpi").alias("section"), "position", "label", F.lit(None).cast("string").alias("state"), "value", "text"
@@ -84,14 +84,15 @@ def serve_dashboard(spark: SparkSession, marts_dir: str, state: str = dash.ALL)
     kpis = _kpi_rows(dash.kpi_summary(hours, ratio, overtime, state))
 
     trend = dash.monthly_trend(hours, state)
-    trend_rows = top_k(trend, [F.col("month")], 1 << 30, rank_col="position").select(
-        F.lit("trend").alias("section"), F.col("position").cast("int"), F.col("month").alias("label"),
+    trend_rows = trend.select(
+        F.lit("trend").alias("section"), F.row_number().over(Window.orderBy("month")).alias("position"),
+        F.col("month").alias("label"),
         F.lit(None).cast("string").alias("state"), F.col("avg_hprd").alias("value"),
         F.format_string("%.2f", F.col("avg_hprd")).alias("text"),
     )
     fallback_rows = dash.trend_fallback(hours, state).select(
         F.lit("trend_fallback").alias("section"), F.lit(1).alias("position"),
-        F.lit("Avg Staffing (HPRD) - Current View").alias("label"), F.lit(None).cast("string").alias("state"),
+        F.lit("avg_hprd").alias("label"), F.lit(None).cast("string").alias("state"),
         F.col("avg_hprd").alias("value"), F.format_string("%.2f", F.col("avg_hprd")).alias("text"),
     )
 

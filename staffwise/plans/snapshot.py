@@ -18,7 +18,6 @@ from staffwise.operators.stats import approx_hprd_quantiles_by_state as _quantil
 from staffwise.operators.history import provider_dimension_history as _history
 from staffwise.session import checkpoint_root, run_folder
 from staffwise.sources import provider_extracts, write_parquet
-from staffwise.sources.files import read_parquet_or_empty
 
 # Curation
 

@@ -1,7 +1,7 @@
 """Readers and writers: given tables, landing folders, curated data and marts."""
 
 from staffwise.sources.tables import read_table, provider_extracts, daily_staffing, raw_files
-from staffwise.sources.files import write_parquet, read_parquet_or_empty, write_single_csv, read_csv_text
+from staffwise.sources.files import write_parquet, write_single_csv, read_csv_text
 
 __all__ = [
     "read_table",
@@ -9,7 +9,6 @@ __all__ = [
     "daily_staffing",
     "raw_files",
     "write_parquet",
-    "read_parquet_or_empty",
     "write_single_csv",
     "read_csv_text",
 ]

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 
 def balanced_by(df: DataFrame, *cols: str) -> DataFrame:
@@ -27,22 +27,6 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, bool]:
-    """Read a written mart with its declared schema.
-
-    A missing mart gives an empty table of that schema and ``False``, so the
-    dashboard can carry on without it.
-    """
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.schema  # resolves the file listing
-        return df, True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema), False
-        raise
-
-
 def write_single_csv(df: DataFrame, path: str) -> None:
     """Write a small report as one CSV file with a header, replacing the earlier report.
 
@@ -71,7 +55,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-POINTER = "_CURRENT"
+POINTER = "_CURRENT-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -96,36 +80,47 @@ def table_stream_location(spark: SparkSession, folder: str, name: str) -> tuple[
     return folder, f"{name}.parquet"
 
 
+def _pointers(spark: SparkSession, out_dir: str) -> list[str]:
+    """The pointer files of ``out_dir``, oldest first."""
+    fs, pattern = _fs(spark, os.path.join(out_dir, f"{POINTER}*"))
+    return sorted(status.getPath().getName() for status in fs.globStatus(pattern) or [])
+
+
 def publish(spark: SparkSession, out_dir: str, version: str) -> None:
     """Make ``version`` the current output of ``out_dir`` in one step.
 
-    The pointer file is written beside the old one and renamed over it, so readers
-    see either the previous version or the new one, never a mix.
+    ``version`` is any text that tells readers what to read. It is written beside the
+    pointer files and then renamed to the next number; readers take the highest one. No
+    pointer is ever deleted or changed, so a job stopped at any moment leaves either the
+    previous version or the new one.
     """
-    jvm = spark.sparkContext._jvm
-    fs, _ = _fs(spark, out_dir)
-    tmp = jvm.org.apache.hadoop.fs.Path(out_dir, f"{POINTER}.{os.path.basename(version)}.tmp")
-    stream = fs.create(tmp, True)
+    earlier = _pointers(spark, out_dir)
+    number = int(earlier[-1].removeprefix(POINTER)) + 1 if earlier else 0
+    fs, draft = _fs(spark, os.path.join(out_dir, f"_draft-{uuid.uuid4().hex}"))
+    stream = fs.create(draft, False)
     stream.write(bytearray(version.encode("utf-8")))
     stream.close()
-    target = jvm.org.apache.hadoop.fs.Path(out_dir, POINTER)
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    _, target = _fs(spark, os.path.join(out_dir, f"{POINTER}{number:012d}"))
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise RuntimeError(f"another job has published to {out_dir} in the meantime")
 
 
 def current_version(spark: SparkSession, out_dir: str) -> str | None:
-    """The version folder ``out_dir`` currently points at, or ``None`` before the first publish."""
-    jvm = spark.sparkContext._jvm
-    fs, _ = _fs(spark, out_dir)
-    target = jvm.org.apache.hadoop.fs.Path(out_dir, POINTER)
-    if not fs.exists(target):
+    """What ``out_dir`` currently points at, or ``None`` before the first publish."""
+    pointers = _pointers(spark, out_dir)
+    if not pointers:
         return None
-    stream = fs.open(target)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    line = reader.readLine()
-    reader.close()
-    return line
+    fs, path = _fs(spark, os.path.join(out_dir, pointers[-1]))
+    stream = fs.open(path)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly in ``path``."""
+    fs, hpath = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
 
 
 def read_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:

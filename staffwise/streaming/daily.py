@@ -23,7 +23,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from staffwise.functions import month_of
 from staffwise.operators import daily as d
-from staffwise.plans.daily import read_current, upsert_into
+from staffwise.plans.daily import read_current, touched_months, upsert_into
 from staffwise.session import run_folder
 from staffwise.sources.files import balanced_by, path_exists, table_stream_location
 from staffwise.sources.tables import DAILY_STAFFING_SCHEMA
@@ -58,11 +58,6 @@ def submission_stream(
     return reader.parquet(source_dir)
 
 
-def _touched_months(batch: DataFrame) -> list[str]:
-    """The distinct work months of a micro-batch: a calendar-bounded handful of values."""
-    return [r.m for r in batch.select(month_of(F.col("workdate")).alias("m")).distinct().collect()]
-
-
 def refresh_nurse_hours(spark: SparkSession, day_table: str, mart_path: str, months: list[str]) -> None:
     """Recompute total nurse hours for ``months`` from the provider-day table and replace
     those month partitions of the mart; other months are not read or written."""
@@ -104,7 +99,7 @@ def start_upsert_stream(
         spark = batch.sparkSession
         upsert_into(spark, batch, day_table)
         if nurse_hours_mart is not None:
-            refresh_nurse_hours(spark, day_table, nurse_hours_mart, _touched_months(batch))
+            refresh_nurse_hours(spark, day_table, nurse_hours_mart, touched_months(batch))
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -119,8 +114,6 @@ def stream_daily_staffing(spark: SparkSession, folder: str) -> DataFrame:
     source, glob = table_stream_location(spark, folder, "daily_staffing")
     stream = submission_stream(spark, source, file_glob=glob)
     start_upsert_stream(stream, table, os.path.join(run, "checkpoint")).awaitTermination()
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], DAILY_STAFFING_SCHEMA)
     return read_current(spark, table)
 
 

@@ -164,7 +164,7 @@ def test_serve_dashboard_tolerates_missing_marts(spark, folder, scratch_dir):
     state = [r.state for r in snapshot_jobs.state_options(spark, folder).collect()][-1]
     served = serve.serve_dashboard(spark, scratch_dir, state)
     kpis = {r.position: r for r in served.where("section = 'kpi'").collect()}
-    assert kpis[3].label == "States in View" and kpis[3].value == 1.0
+    assert kpis[3].label == "states_in_view" and kpis[3].value == 1.0
     assert kpis[4].text == "N/A"
     board = [(r.label, r.state) for r in served.where("section = 'leaderboard'").orderBy("position").collect()]
     recomputed = snapshot_jobs.leaderboard_recomputed(spark, folder, state).orderBy("rank").collect()
