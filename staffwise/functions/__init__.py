@@ -15,6 +15,7 @@ from staffwise.functions.parsing import (
     parse_timestamp,
     parse_compact_date,
     month_of,
+    quarter_of,
 )
 from staffwise.functions.filenames import month_from_filename, base_name
 from staffwise.functions.csvline import split_csv_line
@@ -36,6 +37,7 @@ __all__ = [
     "parse_timestamp",
     "parse_compact_date",
     "month_of",
+    "quarter_of",
     "month_from_filename",
     "base_name",
     "split_csv_line",

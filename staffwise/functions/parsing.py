@@ -82,3 +82,8 @@ def parse_compact_date(c: Column) -> Column:
 def month_of(c: Column) -> Column:
     """Calendar month ``yyyy-MM`` of a date or timestamp; null stays null."""
     return F.date_format(c, "yyyy-MM")
+
+
+def quarter_of(c: Column) -> Column:
+    """Calendar quarter of a date or timestamp, written like ``2024Q2``; null stays null."""
+    return F.concat(F.date_format(c, "yyyy"), F.lit("Q"), F.quarter(c).cast("string"))

@@ -22,6 +22,7 @@ from staffwise.functions import (
     null_if_token,
     parse_measure,
     parse_timestamp,
+    strip_ws,
 )
 from staffwise.operators.ordinal import numbered_where
 from staffwise.sources.tables import EXTRACT_TEXT_COLUMNS
@@ -214,3 +215,67 @@ def curated_preview(curated: DataFrame, n: int = 5) -> DataFrame:
     cols = [c for c in [*ORG, "month", *REPORTED, "TOTAL_HPRD"] if c in curated.columns]
     first = top_k(curated.select(*KEY, *cols), [F.col("source_file"), F.col("line_no")], n)
     return first.select(F.col("rank").cast("int").alias("rank"), *cols)
+
+
+def curation_losses(extracts: DataFrame) -> DataFrame:
+    """Per file: where its months come from, and the texts that curation can't read.
+
+    ``month_source`` is ``date`` if any row has a readable processing date, else ``file
+    name`` or ``default``. A text is lost when it is there, is no null token and still
+    gives no value; ``bad_measures`` counts cells, so a row can add several.
+    """
+
+    def lost(column: str, value: F.Column) -> F.Column:
+        return (null_if_token(column).isNotNull() & value.isNull()).cast("long")
+
+    measures = measure_columns(extracts)
+    sources = {**REPORTED, **CASEMIX}
+    bad_measures = sum((lost(sources[name], value) for name, value in measures.items()), F.lit(0).cast("long"))
+    date = parse_timestamp(null_if_token("processing_date"))
+    per_file = extracts.groupBy("source_file").agg(
+        F.count(date).alias("dated"),
+        F.sum(lost("processing_date", date)).alias("bad_dates"),
+        F.sum(bad_measures).alias("bad_measures"),
+    )
+    month_source = (
+        F.when(F.col("dated") > 0, "date")
+        .when(month_from_filename(F.col("source_file")) != "ALL", "file name")
+        .otherwise("default")
+    )
+    return per_file.select("source_file", month_source.alias("month_source"), "bad_dates", "bad_measures")
+
+
+def curation_report(extracts: DataFrame, curated: DataFrame) -> DataFrame:
+    """Per file: its rows in ``curated``, those without a number, month or total, and its losses."""
+    counts = curated.groupBy("source_file").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("PROVNUM").isNull()).alias("no_provnum"),
+        F.count_if(F.col("month").isNull()).alias("no_month"),
+        F.count_if(F.col("TOTAL_HPRD").isNull()).alias("no_total"),
+    )
+    return counts.join(curation_losses(extracts), "source_file").select(
+        "source_file", "rows", "month_source", "no_provnum", "no_month", "no_total", "bad_dates", "bad_measures"
+    )
+
+
+def recover_provider_numbers(curated: DataFrame) -> DataFrame:
+    """The rows without a provider number, with the number of the facility they name.
+
+    Rows name the same facility when name, city and state are equal but for letter case
+    and outer white space. ``candidates`` counts the facility's distinct numbers; only a
+    single one is taken, so an unclear match is never guessed.
+    """
+    facility = [F.lower(strip_ws(F.col(c))).alias(f"of_{c}") for c in ("PROVNAME", "provider_city", "STATE")]
+    names = ["of_PROVNAME", "of_provider_city", "of_STATE"]
+    known = (
+        curated.select(*facility, strip_ws(F.col("PROVNUM")).alias("number"))
+        .where("number <> ''")
+        .dropna(subset=names)
+        .groupBy(*names)
+        .agg(F.count_distinct("number").alias("numbers"), F.min("number").alias("number"))
+    )
+    missing = curated.where(F.col("PROVNUM").isNull()).select(*KEY, *facility)
+    candidates = F.coalesce("numbers", F.lit(0).cast("long"))
+    return missing.join(known, names, "left").select(
+        *KEY, F.when(candidates == 1, F.col("number")).alias("PROVNUM"), candidates.alias("candidates")
+    )

@@ -9,6 +9,8 @@ reruns change nothing and an older row never replaces a newer one.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,10 +47,11 @@ def merge_submissions(current: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_per_day(current.select(*DAILY_COLUMNS).unionByName(batch.select(*DAILY_COLUMNS)))
 
 
-def _hours(cols) -> Column:
+def sum_hours(cols: Iterable[Column | str]) -> Column:
+    """The sum of the hour columns ``cols``, in which nulls count 0."""
     total = F.lit(0.0)
     for c in cols:
-        total = total + F.coalesce(F.col(c), F.lit(0.0))
+        total = total + F.coalesce(c, F.lit(0.0))
     return total
 
 
@@ -71,8 +74,8 @@ def monthly_hours(current: DataFrame) -> DataFrame:
     """
     rows = daily_org(current)
     return rows.groupBy(*ORG, "month").agg(
-        F.sum(_hours(DAILY_HOUR_COLUMNS)).alias("total_hours"),
-        F.sum(_hours(CONTRACT_COLUMNS)).alias("overtime_hours"),
+        F.sum(sum_hours(DAILY_HOUR_COLUMNS)).alias("total_hours"),
+        F.sum(sum_hours(CONTRACT_COLUMNS)).alias("overtime_hours"),
         F.sum(F.coalesce(F.col("mdscensus"), F.lit(0))).cast("double").alias("census"),
     )
 
@@ -120,7 +123,7 @@ def weekend_staffing_gap(current: DataFrame) -> DataFrame:
     census is 0 or there are no such dates; names and states are taken as submitted.
     """
     weekend = F.dayofweek(F.col("workdate")).isin(1, 7)
-    hours = _hours(DAILY_HOUR_COLUMNS)
+    hours = sum_hours(DAILY_HOUR_COLUMNS)
     census = F.coalesce(F.col("mdscensus"), F.lit(0)).cast("double")
     rows = current.select(
         F.col("provnum").alias("PROVNUM"),
@@ -162,7 +165,7 @@ def low_staffing_days(current: DataFrame, floor: float = STAFFING_FLOOR_HPRD) ->
     or 0) have no level and are counted apart in ``days_without_census``.
     """
     census = F.coalesce(F.col("mdscensus"), F.lit(0))
-    level = F.try_divide(_hours(DAILY_HOUR_COLUMNS), F.nullif(census, F.lit(0)).cast("double"))
+    level = F.try_divide(sum_hours(DAILY_HOUR_COLUMNS), F.nullif(census, F.lit(0)).cast("double"))
     rows = current.select(
         F.col("provnum").alias("PROVNUM"),
         F.col("provname").alias("PROVNAME"),
@@ -186,8 +189,8 @@ def daily_hprd_by_role(current: DataFrame) -> DataFrame:
     """Hours per resident day by role per provider number and month; names play no part."""
     grouped = current.groupBy("provnum", month_of(F.col("workdate")).alias("month")).agg(
         F.sum(F.coalesce(F.col("mdscensus"), F.lit(0))).alias("census_days"),
-        *[F.sum(_hours(cols)).alias(f"_{name}") for name, cols in ROLE_COLUMNS.items()],
-        F.sum(_hours(DAILY_HOUR_COLUMNS)).alias("_total_hprd"),
+        *[F.sum(sum_hours(cols)).alias(f"_{name}") for name, cols in ROLE_COLUMNS.items()],
+        F.sum(sum_hours(DAILY_HOUR_COLUMNS)).alias("_total_hprd"),
     )
     denom = F.nullif(F.col("census_days").cast("double"), F.lit(0.0))
     return grouped.select(
@@ -202,7 +205,7 @@ def state_monthly_nurse_hours(current: DataFrame) -> DataFrame:
         strip_ws(F.upper(F.col("state"))).alias("STATE"),
         month_of(F.col("workdate")).alias("month"),
         "provnum",
-        _hours(DAILY_HOUR_COLUMNS).alias("_hours"),
+        sum_hours(DAILY_HOUR_COLUMNS).alias("_hours"),
         F.coalesce(F.col("mdscensus"), F.lit(0)).alias("_census"),
     )
     grouped = rows.groupBy("STATE", "month").agg(
@@ -222,8 +225,8 @@ def contract_share_by_state(current: DataFrame) -> DataFrame:
         strip_ws(F.upper(F.col("state"))).alias("STATE"),
         month_of(F.col("workdate")).alias("month"),
         "provnum",
-        _hours(DAILY_HOUR_COLUMNS).alias("_hours"),
-        _hours(CONTRACT_COLUMNS).alias("_contract"),
+        sum_hours(DAILY_HOUR_COLUMNS).alias("_hours"),
+        sum_hours(CONTRACT_COLUMNS).alias("_contract"),
     )
     grouped = rows.groupBy("STATE", "month").agg(
         F.count_distinct("provnum").alias("facilities"),
@@ -258,7 +261,7 @@ def provider_month_outliers(current: DataFrame, cutoff: float = OUTLIER_CUTOFF)
         strip_ws(F.upper(F.col("state"))).alias("STATE"),
         month_of(F.col("workdate")).alias("month"),
         "provnum",
-        _hours(DAILY_HOUR_COLUMNS).alias("_hours"),
+        sum_hours(DAILY_HOUR_COLUMNS).alias("_hours"),
         F.coalesce(F.col("mdscensus"), F.lit(0)).alias("_census"),
     )
     levels = (

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from staffwise.functions import month_of
 from staffwise.operators import daily as d
 from staffwise.operators import dashboard as dash
-from staffwise.operators import quality
+from staffwise.operators import quality, star
+from staffwise.operators import submissions as sub
 from staffwise.operators.curate import curate_provider_snapshot as _curate
+from staffwise.operators.history import provider_dimension_history
 from staffwise.session import run_folder
 from staffwise.sources import daily_staffing, provider_extracts, write_parquet
 from staffwise.sources.files import balanced_by, current_version, publish, subfolders
@@ -203,3 +205,55 @@ def profile_provider_extracts(spark: SparkSession, folder: str) -> DataFrame:
 def approx_facilities_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct facilities per state and month."""
     return d.approx_facilities_by_state(current_days(spark, folder))
+
+
+def validate_daily_staffing(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the submissions that break each data rule per quarter, and write them, with
+    the rules they break, to a quarantine table in a new run folder."""
+    submissions = daily_staffing(spark, folder)
+    write_parquet(sub.failing_submissions(submissions), os.path.join(run_folder(spark, "daily_checks"), "quarantine"))
+    return sub.rule_failures(submissions)
+
+
+def restated_quarters(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly figures as first submitted and as they stand after corrections."""
+    return sub.restated_quarters(daily_staffing(spark, folder))
+
+
+def quarter_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported and missing days per provider and quarter; the missing provider-days are
+    written as a table in a new run folder."""
+    submissions, out = daily_staffing(spark, folder), run_folder(spark, "reporting_gaps")
+    write_parquet(sub.reporting_gaps(submissions), os.path.join(out, "gaps"))
+    gaps = spark.read.parquet(os.path.join(out, "gaps"))
+    write_parquet(sub.missing_days(gaps), os.path.join(out, "missing_days"))
+    return sub.quarter_reporting_gaps(submissions, gaps)
+
+
+def submission_arrival_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each quarter's provider-days that had arrived by each day after its end."""
+    return sub.submission_arrival_curve(daily_staffing(spark, folder))
+
+
+def build_star_schema(spark: SparkSession, submissions: DataFrame, extracts: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``dim_provider``, ``dim_date`` and ``fact_staffing`` under ``out_dir`` and return the facts.
+
+    Fails when a fact has a key that its dimension lacks.
+    """
+    paths = {name: os.path.join(out_dir, name) for name in ("dim_provider", "dim_date", "fact_staffing")}
+    current = d.latest_per_day(submissions)
+    write_parquet(provider_dimension_history(_curate(extracts)), paths["dim_provider"])
+    write_parquet(star.date_dimension(submissions), paths["dim_date"])
+    providers = spark.read.parquet(paths["dim_provider"])
+    write_parquet(star.staffing_facts(current, providers), paths["fact_staffing"])
+    facts = spark.read.parquet(paths["fact_staffing"])
+    unmatched = star.unmatched_keys(facts, providers, spark.read.parquet(paths["dim_date"])).take(5)
+    if unmatched:
+        raise ValueError(f"fact_staffing has keys that no dimension holds, such as {[r.key for r in unmatched]}")
+    return facts
+
+
+def build_staffing_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star schema in a new run folder and return its fact table."""
+    out = run_folder(spark, "star_schema")
+    return build_star_schema(spark, daily_staffing(spark, folder), provider_extracts(spark, folder), out)

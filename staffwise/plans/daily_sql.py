@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from staffwise.plans.snapshot_sql import _PARSED, _STRIP
 
-_HOURS = (
+HOURS = (
     "coalesce(hrs_rn_emp, 0) + coalesce(hrs_rn_ctr, 0) + coalesce(hrs_rn_admin, 0) + coalesce(hrs_lpn_emp, 0) "
     "+ coalesce(hrs_lpn_ctr, 0) + coalesce(hrs_lpn_admin, 0) + coalesce(hrs_cna_emp, 0) + coalesce(hrs_cna_ctr, 0)"
 )
 _CONTRACT = "coalesce(hrs_rn_ctr, 0) + coalesce(hrs_lpn_ctr, 0) + coalesce(hrs_cna_ctr, 0)"
 
-_CURRENT = """
+CURRENT_DAYS = """
 current_days AS (
   SELECT * EXCLUDE (r) FROM (
     SELECT *, row_number() OVER (PARTITION BY provnum, workdate ORDER BY submitted_at DESC NULLS LAST,
@@ -28,18 +28,18 @@ current_days AS (
 )"""
 
 _MONTHLY = (
-    _CURRENT
+    CURRENT_DAYS
     + f""",
 monthly AS (
   SELECT provnum AS PROVNUM, provname AS PROVNAME, state AS STATE, strftime(workdate, '%Y-%m') AS month,
-    sum({_HOURS}) AS total_hours, sum({_CONTRACT}) AS overtime_hours,
+    sum({HOURS}) AS total_hours, sum({_CONTRACT}) AS overtime_hours,
     CAST(sum(coalesce(mdscensus, 0)) AS DOUBLE) AS census
   FROM current_days GROUP BY ALL
 )"""
 )
 
 _BY_ROLE = (
-    _CURRENT
+    CURRENT_DAYS
     + """,
 by_role AS (
   SELECT provnum, strftime(workdate, '%Y-%m') AS month, CAST(sum(coalesce(mdscensus, 0)) AS BIGINT) AS census_days,
@@ -49,13 +49,13 @@ by_role AS (
       / nullif(sum(coalesce(mdscensus, 0)), 0) AS lpn_hprd,
     sum(coalesce(hrs_cna_emp, 0) + coalesce(hrs_cna_ctr, 0)) / nullif(sum(coalesce(mdscensus, 0)), 0) AS cna_hprd,
     sum("""
-    + _HOURS
+    + HOURS
     + """) / nullif(sum(coalesce(mdscensus, 0)), 0) AS total_hprd
   FROM current_days GROUP BY ALL
 )"""
 )
 
-CURRENT_PROVIDER_DAYS_SQL = "WITH" + _CURRENT + "\nSELECT * FROM current_days"
+CURRENT_PROVIDER_DAYS_SQL = "WITH" + CURRENT_DAYS + "\nSELECT * FROM current_days"
 
 TOTAL_NURSE_HOURS_SQL = "WITH" + _MONTHLY + "\nSELECT PROVNUM, PROVNAME, STATE, month, total_hours FROM monthly"
 
@@ -81,12 +81,12 @@ DAILY_HPRD_BY_ROLE_SQL = "WITH" + _BY_ROLE + "\nSELECT * FROM by_role"
 
 STATE_MONTHLY_NURSE_HOURS_SQL = (
     "WITH"
-    + _CURRENT
+    + CURRENT_DAYS
     + f""",
 s AS (
   SELECT regexp_replace(upper(state), '{_STRIP}', '', 'g') AS STATE, strftime(workdate, '%Y-%m') AS month,
     provnum, """
-    + _HOURS
+    + HOURS
     + """ AS h, coalesce(mdscensus, 0) AS c FROM current_days
 )
 SELECT STATE, month, count(DISTINCT provnum) AS facilities, sum(h) AS total_hours,
@@ -133,11 +133,11 @@ FROM g LEFT JOIN c ON g.cy_qtr = c.cy_qtr GROUP BY g.cy_qtr
 
 WEEKEND_STAFFING_GAP_SQL = (
     "WITH"
-    + _CURRENT
+    + CURRENT_DAYS
     + f""",
 flagged AS (
   SELECT provnum AS PROVNUM, provname AS PROVNAME, state AS STATE, strftime(workdate, '%Y-%m') AS month,
-    dayofweek(workdate) IN (0, 6) AS weekend, {_HOURS} AS hours, CAST(coalesce(mdscensus, 0) AS DOUBLE) AS census
+    dayofweek(workdate) IN (0, 6) AS weekend, {HOURS} AS hours, CAST(coalesce(mdscensus, 0) AS DOUBLE) AS census
   FROM current_days
 ),
 sums AS (
@@ -152,11 +152,11 @@ SELECT *, weekday_hprd - weekend_hprd AS weekend_gap FROM sums"""
 
 CONTRACT_SHARE_BY_STATE_SQL = (
     "WITH"
-    + _CURRENT
+    + CURRENT_DAYS
     + f""",
 s AS (
   SELECT regexp_replace(upper(state), '{_STRIP}', '', 'g') AS STATE, strftime(workdate, '%Y-%m') AS month,
-    provnum, {_HOURS} AS h, {_CONTRACT} AS k FROM current_days
+    provnum, {HOURS} AS h, {_CONTRACT} AS k FROM current_days
 )
 SELECT STATE, month, count(DISTINCT provnum) AS facilities, sum(h) AS total_hours, sum(k) AS contract_hours,
   sum(k) / nullif(sum(h), 0) AS contract_share
@@ -165,11 +165,11 @@ FROM s GROUP BY STATE, month"""
 
 LOW_STAFFING_DAYS_SQL = (
     "WITH"
-    + _CURRENT
+    + CURRENT_DAYS
     + f""",
 levels AS (
   SELECT provnum AS PROVNUM, provname AS PROVNAME, state AS STATE, strftime(workdate, '%Y-%m') AS month,
-    ({_HOURS}) / nullif(coalesce(mdscensus, 0), 0) AS level
+    ({HOURS}) / nullif(coalesce(mdscensus, 0), 0) AS level
   FROM current_days
 ),
 sums AS (
@@ -183,12 +183,12 @@ SELECT *, days_below_floor / nullif(days_with_census, 0) AS share_below_floor FR
 
 PROVIDER_MONTH_OUTLIERS_SQL = (
     "WITH"
-    + _CURRENT
+    + CURRENT_DAYS
     + f""",
 levels AS (
   SELECT regexp_replace(upper(state), '{_STRIP}', '', 'g') AS STATE, strftime(workdate, '%Y-%m') AS month, provnum,
     CAST(sum(coalesce(mdscensus, 0)) AS BIGINT) AS census_days,
-    sum({_HOURS}) / nullif(sum(coalesce(mdscensus, 0)), 0) AS hprd
+    sum({HOURS}) / nullif(sum(coalesce(mdscensus, 0)), 0) AS hprd
   FROM current_days GROUP BY ALL
 ),
 centred AS (

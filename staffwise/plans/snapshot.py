@@ -59,11 +59,14 @@ def curated(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_curation(spark: SparkSession, extracts: DataFrame, out_path: str, preview_rows: int = 5):
     """Curate ``extracts``, replace the Parquet table at ``out_path`` and return
-    ``(written_rows, preview)``; the written count equals the input count."""
+    ``(written_rows, preview)``. Fails when the written count differs from the input count."""
     table = cur.curate_provider_snapshot(extracts)
     write_parquet(table, out_path)
     written = spark.read.parquet(out_path)
-    return written.count(), cur.curated_preview(written, preview_rows)
+    rows, given = written.count(), extracts.count()
+    if rows != given:
+        raise RuntimeError(f"{out_path} has {rows} rows, but {given} were curated")
+    return rows, cur.curated_preview(written, preview_rows)
 
 
 def curate_provider_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,6 +76,21 @@ def curate_provider_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def curation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Curate the extracts into a new run folder, show the first rows written, and report
+    per file what was written, where its months came from and what was lost."""
+    out = os.path.join(run_folder(spark, "curated"), "curated")
+    extracts = provider_extracts(spark, folder)
+    _, preview = run_curation(spark, extracts, out)
+    preview.show(truncate=False)
+    return cur.curation_report(extracts, spark.read.parquet(out))
+
+
+def recover_provider_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing provider numbers of curated rows, taken from other rows of the same facility."""
+    return cur.recover_provider_numbers(curated(spark, folder))
+
+
 def fill_null_provider_id(spark: SparkSession, folder: str) -> DataFrame:
     """Curated provider numbers with missing ones replaced by the row position."""
     return cur.fill_null_provider_id(curated(spark, folder)).select(*cur.KEY, "PROVNUM")

@@ -70,6 +70,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_sizes(spark: SparkSession, root: str, pattern: str) -> dict[str, int]:
+    """The bytes of each file below ``root`` that matches the glob ``pattern``, by its path from there."""
+    if not path_exists(spark, root):
+        raise FileNotFoundError(f"landing folder not found: {root}")
+    fs, glob = _fs(spark, os.path.join(root, pattern))
+    depth = pattern.count("/") + 1
+    found = [s for s in fs.globStatus(glob) or [] if s.isFile()]
+    return {"/".join(s.getPath().toUri().getPath().split("/")[-depth:]): s.getLen() for s in found}
+
+
 def table_stream_location(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
     """Where a file stream finds table ``name`` of ``folder``: its own directory when the
     table is a dataset folder, else ``folder`` with a glob matching just its file."""
