@@ -112,6 +112,25 @@ def test_registered_raw_ingest_stream(spark, folder):
     assert _rows(got) == _rows(land.ingest_cells(raw_files(spark, folder)))
 
 
+def test_a_file_that_lands_again_replaces_its_earlier_version(spark, scratch_dir):
+    # Made-up files: one is rejected the second time, one is mended, one loses its rows.
+    def landed(files):
+        rows = [(path, no, line) for path, lines in files.items() for no, line in enumerate(lines, start=1)]
+        return spark.createDataFrame(rows, "file_path string, line_no long, line string")
+
+    def state():
+        cells = {(r.file_path, r.value) for r in landing_streams.read_zone_cells(spark, scratch_dir).collect()}
+        return cells, {r.file_path for r in landing_streams.read_zone_rejected(spark, scratch_dir).collect()}
+
+    first = landed({"a/x.csv": ["n", "1"], "a/y.csv": ["n", "1,2"], "a/z.csv": ["n", "3"], "a/kept.csv": ["n", "4"]})
+    second = landed({"a/x.csv": ["n", "1,2"], "a/y.csv": ["n", "5"], "a/z.csv": ["n"]})
+    landing_streams.ingest_batch(first, scratch_dir, 0)
+    assert state() == ({("a/x.csv", "1"), ("a/z.csv", "3"), ("a/kept.csv", "4")}, {"a/y.csv"})
+    for _ in range(2):  # the second time as after a restart
+        landing_streams.ingest_batch(second, scratch_dir, 1)
+        assert state() == ({("a/y.csv", "5"), ("a/kept.csv", "4")}, {"a/x.csv"})
+
+
 def test_incremental_curation_over_runs(spark, folder, scratch_dir):
     extracts = provider_extracts(spark, folder)
     files = sorted(r.source_file for r in extracts.select("source_file").distinct().collect())
