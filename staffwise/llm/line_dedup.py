@@ -1,8 +1,9 @@
-"""Removal of passages that the corpus has seen before, by windows of three lines.
+"""Removal of passages that the corpus has seen before, by windows of up to three lines.
 
-Every run of three lines that hold a word is hashed. Where a hash occurs more than once,
-the first occurrence, by doc_id and position, stays and the lines of all later ones are
-removed. Since windows overlap, a longer repeated passage is covered and removed whole.
+Every run of three lines that hold a word is hashed, and so is every run of one or two
+such lines that has more than 50 words. Where a hash occurs more than once, the first
+occurrence, by doc_id and position, stays and the lines of all later ones are removed.
+Since windows overlap, a longer repeated passage is covered and removed whole.
 Of any line, the earliest copy always stays somewhere in the corpus.
 """
 
@@ -15,7 +16,10 @@ from staffwise.llm.rows import documents
 from staffwise.session import checkpoint_root
 
 WINDOW_LINES = 3
+# Shorter windows count only with more words than this.
+SHORT_PASSAGE_WORDS = 50
 BLANK = r"[ \t\x0B\f\r]*"
+WORD = r"[^ \t\x0B\f\r]+"
 
 
 def _lines() -> Column:
@@ -31,26 +35,36 @@ def _windows(docs: DataFrame) -> DataFrame:
         "doc_id",
         "version",
         F.filter(
-            F.transform("lines", lambda line, i: F.struct(i.alias("at"), F.rtrim(line).alias("line"))),
+            F.transform(
+                "lines",
+                lambda line, i: F.struct(
+                    i.alias("at"), F.rtrim(line).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("words")
+                ),
+            ),
             lambda spot: ~spot["line"].rlike(f"^{BLANK}$"),
         ).alias("spots"),
     )
-    starts = F.sequence(F.lit(0), F.size("spots") - WINDOW_LINES)
 
-    def window(i: Column) -> Column:
-        lines = [F.col("spots")[i + step] for step in range(WINDOW_LINES)]
-        return F.struct(
-            lines[0]["at"].alias("first"),
-            lines[-1]["at"].alias("last"),
-            F.xxhash64(*(x["line"] for x in lines)).alias("key"),
-            F.xxhash64(F.lit(WINDOW_LINES), *(x["line"] for x in reversed(lines))).alias("check"),
-        )
+    def windows(size: int) -> Column:
+        def lines(i: Column) -> list[Column]:
+            return [F.col("spots")[i + step] for step in range(size)]
 
-    return (
-        spots.where(F.size("spots") >= WINDOW_LINES)
-        .select("doc_id", "version", F.explode(F.transform(starts, window)).alias("window"))
-        .select("doc_id", "version", "window.*")
-    )
+        def window(i: Column) -> Column:
+            run = lines(i)
+            return F.struct(
+                run[0]["at"].alias("first"),
+                run[-1]["at"].alias("last"),
+                F.xxhash64(*(x["line"] for x in run)).alias("key"),
+                F.xxhash64(F.lit(size), *(x["line"] for x in reversed(run))).alias("check"),
+            )
+
+        starts = F.sequence(F.lit(0), F.size("spots") - size)
+        if size < WINDOW_LINES:
+            starts = F.filter(starts, lambda i: sum(x["words"] for x in lines(i)) > SHORT_PASSAGE_WORDS)
+        return F.when(F.size("spots") >= size, F.transform(starts, window)).otherwise(F.array())
+
+    found = F.concat(*(windows(size) for size in range(1, WINDOW_LINES + 1)))
+    return spots.select("doc_id", "version", F.explode(found).alias("window")).select("doc_id", "version", "window.*")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -98,8 +112,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines of repeated passages, all other columns and rows as they were.
 
     ``n_chars``, if there is one, is counted anew for changed texts. A document that was
-    seen before as a whole keeps an empty text, a null text stays null, and documents of
-    fewer than three lines are never changed.
+    seen before as a whole keeps an empty text, unless it has fewer than three lines and at
+    most 50 words: such a document is never changed. A null text stays null.
     """
     changed = F.col("removed_lines") > 0
     new = {"text": F.col("text")}

@@ -139,10 +139,12 @@ def _plain_dedup(rows: list[tuple]) -> dict:
         lines = text.split("\n")
         spots = [i for i, line in enumerate(lines) if line.strip()]
         gone = set()
-        for at in range(len(spots) - 2):
-            window = tuple(lines[i].rstrip(" ") for i in spots[at : at + 3])
+        for at, size in ((at, size) for at in range(len(spots)) for size in (1, 2, 3) if at + size <= len(spots)):
+            window = tuple(lines[i].rstrip(" ") for i in spots[at : at + size])
+            if size < 3 and len(" ".join(window).split()) <= 50:
+                continue
             if window in seen:
-                gone.update(range(spots[at], spots[at + 2] + 1))
+                gone.update(range(spots[at], spots[at + size - 1] + 1))
             seen.add(window)
         left[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
     return left
@@ -159,6 +161,20 @@ def test_line_dedup_against_a_plain_version(spark):
     assert all(r.n_chars == len(r.text) and r.spans == "x" for r in made.collect())
 
 
+def test_line_dedup_finds_long_passages_of_one_or_two_lines(spark):
+    long, half, other = "word " * 50 + "end", "half " * 25 + "way", "other " * 24 + "side"
+    rows = [(1, f"{long}\na"), (2, long), (3, f"b\n{long} \nc"), (4, f"{half}\n\n{other}"), (5, f"d\n{half}\n\n{other}")]
+    rows += [(6, half), (7, "word " * 50), (8, "word " * 50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert left == dict(rows) | {2: "", 3: "b\nc", 5: "d"}
+    rng = random.Random(12)
+    lines = [long, half, other, "a", "b  ", "", "\t"]
+    rows = [(i, "\n".join(rng.choices(lines, k=rng.randint(0, 5)))) for i in range(80)]
+    made = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in made.collect()} == _plain_dedup(rows)
+
+
 def test_line_dedup_of_odd_rows(spark):
     rows = [(1, None), (None, "a\nb\nc"), (2, "a\nb\nc\nd"), (2, "a\nb\nc\nd"), (3, "x\n" * 30_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
