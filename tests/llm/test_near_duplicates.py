@@ -86,6 +86,14 @@ def test_documents_are_grouped_as_by_comparing_all(spark):
     assert simhash.keep_one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_unrelated_texts_with_one_doc_id_or_none_are_kept(spark):
+    texts = ["tea and cake by the lake", "a long road over the moon", "stones in a cold river"]
+    rows = [(doc_id, text, "x") for doc_id in (None, 7) for text in texts[:2]] + [(None, texts[2], "x")] * 3 + [(9, texts[0], "x")]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, version string"))
+    wanted = [(7, texts[0], "x"), (7, texts[1], "x"), (None, texts[2], "x")]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(wanted, key=str)
+
+
 def test_components_of_a_long_chain(spark):
     order = list(range(400))
     random.Random(3).shuffle(order)
