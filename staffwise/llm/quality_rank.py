@@ -4,7 +4,7 @@ Every good document of a labelled sample is preferred to bad ones. In the Bradle
 model the chance that one document is preferred to another is the logistic function of
 the difference of their scores; scores are linear in a few features of the text, so the
 model is a logistic regression on feature differences. The pass mark is the quantile of
-the scores below which as many documents lie as are labelled bad.
+all documents' scores below which as large a share lies as is labelled bad.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from staffwise.llm.measures import Measures
 from staffwise.llm.rows import documents, fold, map_texts
 from staffwise.llm.samples import labelled_documents
+from staffwise.session import checkpoint_root
 from staffwise.sources.tables import read_table
 
 TRAINING_DOCUMENTS = 3000  # of either class
@@ -26,6 +27,8 @@ STEPS = 400
 DECAY = 1e-3
 GOOD_SCORE = 0.5
 FOLDS, HELD_OUT = 3, 1
+# The pass mark's rank is right to one part in this many.
+RANKS = 10_000
 
 
 def features(text: bytes) -> np.ndarray:
@@ -57,14 +60,8 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(features(text) @ self.weights - self.mark, -500, 500))))
 
 
-def fit_quality(labels: np.ndarray, rows: np.ndarray, bad_share: float, seed: int = 0) -> QualityModel:
-    """A model of texts with the features ``rows``; label 1 is good.
-
-    ``bad_share`` is how frequent bad documents are outside the sample. With one class
-    only there are no pairs, and every text passes or fails with it.
-    """
-    if not len(labels) or labels.min() == labels.max():
-        return QualityModel(np.zeros(len(features(b""))), -10.0 if len(labels) and labels[0] else 10.0)
+def fit_weights(labels: np.ndarray, rows: np.ndarray, seed: int = 0) -> np.ndarray:
+    """The weights learned from texts with the features ``rows``; label 1 is good, and both occur."""
     random = np.random.default_rng(seed)
     scale = rows.std(axis=0) + 1e-6
     good, bad = (random.choice(np.flatnonzero(labels == side), PAIRS) for side in (1, 0))
@@ -73,23 +70,38 @@ def fit_quality(labels: np.ndarray, rows: np.ndarray, bad_share: float, seed: in
     for step in range(STEPS):
         lost = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
         weights += 2.0 * (lost @ difference / PAIRS - DECAY * weights)
-    scores = rows @ (weights / scale)
-    # The sample holds as many good as bad documents, so each counts by its class's true share.
-    share = np.where(labels == 1, (1 - bad_share) / (labels == 1).sum(), bad_share / (labels == 0).sum())
-    order = np.argsort(scores)
-    at = min(int(np.searchsorted(np.cumsum(share[order]), bad_share)), len(order) - 2)
-    return QualityModel(weights / scale, float(scores[order[at : at + 2]].mean()))
+    return weights / scale
+
+
+def pass_mark(docs: DataFrame, weights: np.ndarray, bad_share: float) -> float:
+    """The middle between the scores on either side of the ``bad_share`` quantile of all ``docs``."""
+    checkpoint_root(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    scores = map_texts(
+        docs, lambda texts: {"score": [float(features(t) @ shared.value) for t in texts]}, "score double", ()
+    ).checkpoint()
+    below = scores.agg(F.percentile_approx("score", bad_share, RANKS)).first()[0]
+    above = scores.where(F.col("score") > below).agg(F.min("score")).first()[0]
+    return below if above is None else (below + above) / 2
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_DOCUMENTS) -> QualityModel:
-    """Learn from about ``per_class`` good and as many bad labelled documents, none of them held out."""
+    """Learn from about ``per_class`` good and as many bad labelled documents, none of them held out.
+
+    The pass mark is taken from the scores of all ``docs``. With one class only there are
+    no pairs, and every text passes or fails with it.
+    """
     sample = labelled_documents(docs, labels, "quality", per_class, FOLDS, HELD_OUT)
     rows = map_texts(
         sample, lambda texts: {"features": [features(t).tolist() for t in texts]}, "features array<double>", ("label", "doc_id")
     ).collect()
     rows.sort(key=lambda r: (r.doc_id, r.features))
+    known = np.array([r.label for r in rows])
+    if not len(known) or known.min() == known.max():
+        return QualityModel(np.zeros(len(features(b""))), -10.0 if len(known) and known[0] else 10.0)
+    weights = fit_weights(known, np.array([r.features for r in rows]))
     good = labels.where(fold(FOLDS) != HELD_OUT).agg(F.avg("quality")).first()[0]
-    return fit_quality(np.array([r.label for r in rows]), np.array([r.features for r in rows]), 1 - (good or 0.0))
+    return QualityModel(weights, pass_mark(docs, weights, 1 - good))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

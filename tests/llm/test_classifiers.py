@@ -98,6 +98,13 @@ def test_quality_of_held_out_documents(spark, folder, labels):
     assert np.mean([r.predicted == r.quality for r in rows]) > 0.95
 
 
+def test_quality_mark_is_a_quantile_of_all_documents(docs, labels):
+    known = labels.where(quality_rank.fold(quality_rank.FOLDS) != quality_rank.HELD_OUT).toPandas()
+    model = quality_rank.train_quality(docs, labels, per_class=20)
+    rows = quality_rank.score_quality(docs, model).collect()
+    assert abs(np.mean([r.predicted == 0 for r in rows]) - np.mean(known.quality == 0)) < 0.005
+
+
 def test_quality_of_odd_rows(odd, docs, labels):
     for known in (labels, labels.limit(0)):
         rows = quality_rank.score_quality(odd, quality_rank.train_quality(docs, known)).collect()
