@@ -1,16 +1,18 @@
 """The main text of web pages, found by rules over blocks of text.
 
 A page is cut into blocks at its block-level tags. Parts that the markup itself names as
-menus, forms, adverts and the like are left out. A first pass then judges every other
-block on its own: many links make it boilerplate, and enough length with enough common
-words makes it text. The blocks between, mostly short ones, are ambiguous; a second pass
-gives each the label of the nearest decided block.
+menus, forms, adverts and the like are left out, unless they hold the article or most of
+the text, as a form or a ``has-sidebar`` element around the whole page does. A first pass
+then judges every other block on its own: many links make it boilerplate, and enough length
+with enough common words makes it text. The blocks between, mostly short ones, are
+ambiguous; a second pass gives each the label of the nearest decided block.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +25,8 @@ SHORT_CHARS = 70
 TEXT_COMMON_SHARE = 0.1
 MOST_LINK_SHARE = 0.4
 
-UNREAD = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|svg|math|iframe|object|select|textarea|button|canvas|audio|video)\b"
-    r".*?(?:</\1\s*>|\Z)",
-    re.IGNORECASE | re.DOTALL,
-)
+# What these hold is no markup, so they are cut out before tags are read.
+UNREAD = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)", re.IGNORECASE | re.DOTALL)
 TAG = re.compile(r"""<([/!?]?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+|[^>]*)>""")
 NAMES = re.compile(r"""\b(class|id|role|style|aria-hidden)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)|\b(hidden)\b""", re.IGNORECASE)
 
@@ -39,6 +37,9 @@ INLINE = frozenset(
 SPACES = frozenset(["br", "td", "th"])
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(["article", "main"])
+NO_TEXT = frozenset(
+    "title noscript template svg math iframe object select textarea button canvas audio video".split()
+)
 LEFT_OUT = frozenset("nav aside footer form menu dialog".split())
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies"
@@ -47,96 +48,151 @@ LEFT_OUT_NAMES = frozenset(
     " signup social sponsor sponsored subscribe toolbar widget".split()
 )
 COMMENT_NAMES = frozenset("comment comments disqus replies reply respond".split())
+# However much text these hold, it isn't the page's own.
+NEVER_MAIN = frozenset(["nav", "aside", "footer", *COMMENT_NAMES])
+# A list item ends the one before it, looked for in so many open elements.
+ITEM_DEPTH = 50
 
 
 @dataclass
 class Block:
     """Text between two block-level tags, and how much of it lies in links."""
 
-    parts: list[str] = field(default_factory=list)
-    link_chars: int = 0
+    parts: list[tuple[str, int, bool]] = field(default_factory=list)  # text, innermost doubtful element, in a link
     in_article: bool = False
+    link_chars: int = 0
     text: str = ""
 
 
-def _left_out(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether the markup of an element says that it is no part of the text."""
-    if tag in LEFT_OUT or tag == "header" and not in_article:
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
+@dataclass
+class Doubtful:
+    """An element whose markup calls it no part of the text, and what turns out to be in it."""
+
+    around: int  # the next doubtful element outside it; 0 is the page
+    may_be_main: bool
+    chars: int = 0
+    has_article: bool = False
+    left_out: bool = False
+
+
+def _read_markup(tag: str, attributes: str, in_article: bool) -> tuple[bool, set[str]]:
+    """Whether an element is never shown, and the words by which its markup calls it no part of the text."""
+    if tag in NO_TEXT:
+        return True, set()
     names: set[str] = set()
-    for name, value, hidden in NAMES.findall(attributes):
-        name, value = name.lower(), value.strip("\"'").lower()
-        if hidden or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display:\s*none", value):
-            return True
-        if name in ("class", "id", "role"):
-            names.update(re.findall(r"[a-z]+", value))
+    if attributes and tag not in ("html", "body", "main"):
+        for name, value, hidden in NAMES.findall(attributes):
+            name, value = name.lower(), value.strip("\"'").lower()
+            if hidden or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display:\s*none", value):
+                return True, set()
+            if name in ("class", "id", "role"):
+                names.update(re.findall(r"[a-z]+", value))
     if tag == "article":
-        return bool(names & COMMENT_NAMES)
-    return bool(names & LEFT_OUT_NAMES) or "header" in names and not in_article
+        return False, names & COMMENT_NAMES
+    told = names & LEFT_OUT_NAMES | {tag} & LEFT_OUT
+    return False, told if in_article else told | {"header"} & {tag, *names}
+
+
+def _settle(doubtful: list[Doubtful]) -> None:
+    """Leave out the doubtful elements that hold neither the article nor most of the page's unlinked text."""
+    for element in reversed(doubtful[1:]):
+        around = doubtful[element.around]
+        around.chars += element.chars
+        around.has_article |= element.has_article
+    for element in doubtful[1:]:
+        main = element.has_article or element.may_be_main and 2 * element.chars > doubtful[0].chars
+        element.left_out = doubtful[element.around].left_out or not main
 
 
 def blocks(page: str) -> list[Block]:
     """The blocks of ``page`` that hold text, in page order, without parts left out by their markup."""
     page = UNREAD.sub(" ", page)
-    found, block, links, at = [], Block(), 0, 0
-    opened: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, left out, in an article
+    found, block, in_link, at = [], Block(), False, 0
+    doubtful = [Doubtful(0, True)]
+    opened: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]  # tag, hidden, in an article, doubtful element
+    times_open: Counter = Counter()
 
-    def close_to(tag: str, within: tuple[str, ...] = ()) -> None:
-        for depth in range(len(opened) - 1, 0, -1):
-            if opened[depth][0] == tag:
-                del opened[depth:]
-                return
-            if opened[depth][0] in within:
-                return
+    def close_to(depth: int) -> None:
+        times_open.subtract(tag for tag, *_ in opened[depth:])
+        del opened[depth:]
 
     def read(text: str) -> None:
-        if text and not opened[-1][1]:
-            block.parts.append(text)
-            block.in_article |= opened[-1][2]
-            if links:
-                block.link_chars += len(text)
-
-    for match in TAG.finditer(page):
+        _, hidden, in_article, doubt = opened[-1]
+        if text and not hidden:
+            block.parts.append((text, doubt, in_link))
+            block.in_article |= in_article
+            if not in_link:
+                doubtful[doubt].chars += len(text)
+
+    for match in TAG.finditer(page, 0, page.rfind(">") + 1):
         read(page[at : match.start()])
         at = match.end()
         closing, tag, attributes = match[1], match[2].lower(), match[3]
         if closing in ("!", "?"):
             continue
         if tag == "a":
-            links = 0 if closing else 1
+            in_link = not closing
         if tag in SPACES:
             read(" ")
         elif tag not in INLINE:
             found.append(block)
-            block, links = Block(), links if tag == "a" else 0
+            block, in_link = Block(), False
             if not closing and opened[-1][0] == "p":
-                opened.pop()  # a block-level tag ends a paragraph
+                close_to(len(opened) - 1)  # a block-level tag ends a paragraph
         if closing:
-            close_to(tag)
-        elif tag not in EMPTY and not attributes.endswith("/"):
-            if tag == "li":
-                close_to("li", ("ul", "ol", "menu"))
-            _, out, inside = opened[-1]
-            if tag not in INLINE or attributes:
-                opened.append((tag, out or _left_out(tag, attributes, inside), inside or tag in ARTICLE))
+            if times_open[tag] > 0:
+                close_to(next(d for d in range(len(opened) - 1, 0, -1) if opened[d][0] == tag))
+        elif tag not in EMPTY and not attributes.endswith("/") and (tag not in INLINE or attributes):
+            if tag == "li" and times_open["li"] > 0:
+                for depth in range(len(opened) - 1, max(0, len(opened) - ITEM_DEPTH), -1):
+                    if opened[depth][0] in ("li", "ul", "ol", "menu"):
+                        if opened[depth][0] == "li":
+                            close_to(depth)
+                        break
+            _, hidden, in_article, doubt = opened[-1]
+            if not hidden:
+                hidden, names = _read_markup(tag, attributes, in_article)
+                if names:
+                    doubtful.append(Doubtful(doubt, not names & NEVER_MAIN))
+                    doubt = len(doubtful) - 1
+                if tag in ARTICLE and not hidden and not names:
+                    in_article = doubtful[doubt].has_article = True
+            opened.append((tag, hidden, in_article, doubt))
+            times_open[tag] += 1
     read(page[at:])
+    _settle(doubtful)
     for b in [*found, block]:
-        b.text = " ".join(html.unescape("".join(b.parts)).split())
+        shown = [(text, linked) for text, doubt, linked in b.parts if not doubtful[doubt].left_out]
+        b.link_chars = sum(len(text) for text, linked in shown if linked)
+        b.text = " ".join(html.unescape("".join(text for text, _ in shown)).split())
     return [b for b in [*found, block] if b.text]
 
 
-def judge(block: Block) -> bool | None:
-    """Whether ``block`` is text, as far as the block alone can tell."""
-    if block.link_chars > MOST_LINK_SHARE * len(block.text) or "©" in block.text:
-        return False
-    if len(block.text) < SHORT_CHARS:
-        return None
+def _is_long(block: Block) -> bool:
+    return len(block.text) >= SHORT_CHARS and block.link_chars <= MOST_LINK_SHARE * len(block.text)
+
+
+def _has_common_words(block: Block) -> bool:
     words = block.text.lower().split()
-    if sum(w in COMMON_WORDS for w in words) >= TEXT_COMMON_SHARE * len(words):
-        return True
-    return None if block.in_article else False
+    return sum(word in COMMON_WORDS for word in words) >= TEXT_COMMON_SHARE * len(words)
+
+
+def judge(found: list[Block]) -> list[bool | None]:
+    """Whether each of the blocks of a page is text, as far as the block alone can tell.
+
+    Common words are known for a few languages only. On a page where no long block has
+    enough of them, length alone tells.
+    """
+    common = [_is_long(block) and _has_common_words(block) for block in found]
+    labels: list[bool | None] = []
+    for block, has_common in zip(found, common):
+        if block.link_chars > MOST_LINK_SHARE * len(block.text):
+            labels.append(False)
+        elif len(block.text) < SHORT_CHARS:
+            labels.append(False if "©" in block.text and not block.in_article else None)
+        else:
+            labels.append(True if has_common or not any(common) else None)
+    return labels
 
 
 def main_text(page: str) -> str:
@@ -148,7 +204,7 @@ def main_text(page: str) -> str:
     found = blocks(page)
     if any(b.in_article for b in found):
         found = [b for b in found if b.in_article]
-    first = [judge(b) for b in found]
+    first = judge(found)
     near: list[list[float]] = []  # distances to text and to boilerplate, before and after each block
     for order in (range(len(first)), range(len(first) - 1, -1, -1)):
         last = {True: float("-inf"), False: float("-inf")}
@@ -167,7 +223,10 @@ def main_text(page: str) -> str:
 
 
 def extract_texts(pages: DataFrame) -> DataFrame:
-    """The main text of every page: page_id, url, text (empty if there is none) and n_chars."""
+    """The main text of every page: page_id, url, text (empty if there is none) and n_chars.
+
+    A null html counts as an empty page.
+    """
 
     def extract(texts: list[bytes]) -> dict[str, list]:
         made = [main_text(t.decode("utf-8", "replace")) for t in texts]

@@ -12,11 +12,12 @@ import base64
 import os
 import zlib
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,35 +30,60 @@ END_OF_DOCUMENT = 1
 GROUP_PIECES = 16384
 
 RANKS = "byte_bpe_50k.tiktoken"
+# The same vocabulary as the tokenizers library reads it.
+LIBRARY_FILE = "byte_bpe_50k.json"
+END_OF_TEXT = "<|endoftext|>"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
+class ByteTokenizer:
+    """The public byte-level tokenizer, with the ids that the tokenizers library gives by default.
+
+    tiktoken is several times as fast but can't read some texts, such as a million spaces in
+    a row. Those go to the library itself.
+    """
+
+    def __init__(self, folder: str):
+        self.library_path = os.path.join(folder, LIBRARY_FILE)
+        with open(os.path.join(folder, RANKS), "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        marks = {END_OF_TEXT: len(ranks)}
+        self.fast = tiktoken.Encoding(RANKS, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=marks)
+
+    @cached_property
+    def library(self) -> tokenizers.Tokenizer:
+        return tokenizers.Tokenizer.from_file(self.library_path)
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 @cache
-def tokenizer(path: str) -> tiktoken.Encoding:
-    """The byte-pair tokenizer whose ranks are in the file ``path``, without special tokens."""
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def tokenizer(folder: str) -> ByteTokenizer:
+    """The worker's tokenizer, read from the vocabulary files in ``folder``."""
+    return ByteTokenizer(folder)
 
 
-def token_ids(text: bytes, encoding: tiktoken.Encoding) -> np.ndarray:
+def token_ids(text: bytes, encoding: ByteTokenizer) -> np.ndarray:
     """The ids of ``text``, closed by the end-of-document id."""
-    ids = encoding.encode_to_numpy(text.decode("utf-8", "replace"), disallowed_special=())
-    return np.append(ids, END_OF_DOCUMENT).astype("<u4")
+    return np.append(encoding.encode(text.decode("utf-8", "replace")), END_OF_DOCUMENT).astype("<u4")
 
 
-def tokenized_pieces(docs: DataFrame, ranks_path: str | None = None, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, tokenizer_folder: str | None = None, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """The pieces of every document: runs of ``sequence_tokens`` ids and what is left at its end.
 
-    A null or empty text is a document of the end id alone. ``ranks_path`` must name the
-    same file on every machine; it defaults to the public one in TOKENIZER_DIR.
+    A null or empty text is a document of the end id alone. ``tokenizer_folder``
+    must hold the same files on every machine; it defaults to TOKENIZER_DIR.
     """
-    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+    folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tokenizer(path)
+        encoding = tokenizer(folder)
         for batch in batches:
             for part, texts in slices(batch, "text"):
                 rows = []
@@ -120,14 +146,14 @@ def pack_pieces(
     return dealt.groupBy("group").applyInArrow(pack, f"{PIECES}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """One row per piece of the packed documents.
 
     It has the piece's doc_id, its ``start`` and ``length`` in the document's ids, the
     CRC-32 of its ids, the document's number of ids, and the sequence and offset where
     it lies. Every id of every document is in exactly one piece.
     """
-    return pack_pieces(tokenized_pieces(docs, ranks_path))
+    return pack_pieces(tokenized_pieces(docs, tokenizer_folder))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -40,6 +41,40 @@ def test_main_text_of_odd_pages(page, text):
     assert html_text.main_text(page) == text
 
 
+LONG = "It was the first of the storms that came in from the sea, and many of the houses by the shore were hit. "
+
+
+@pytest.mark.parametrize("name", ["content no-sidebar", "has-header-image", "right-sidebar", "with-comments-closed widget"])
+def test_an_element_around_the_text_is_kept_whatever_its_name(name):
+    page = f'<div class="{name}"><nav><a href=/>Home</a></nav><p>{LONG}</p><p>{LONG}</p><div class="sidebar"><p>{LONG}</div></div>'
+    kept = [] if "comments" in name else [LONG.strip()] * 2
+    assert [t for t in html_text.main_text(page).split("\n\n") if t] == kept
+    article = f'<form class="{name}"><article><p>{LONG}</p></article></form><div class=footer><p>{LONG * 3}</div>'
+    assert html_text.main_text(article) == LONG.strip()
+
+
+@pytest.mark.parametrize("text", [
+    "Il temporale arrivato dal mare ha colpito molte case vicino alla riva, ma nessuno si è fatto male durante la notte.",
+    "昨晚从海上来的暴风雨袭击了岸边的许多房屋，但没有人受伤。" * 4,
+])
+def test_text_in_other_languages(text):
+    page = f"<ul><li><a href=/>Home</a><li><a href=/n>News</a></ul><p>{text}</p><p>{text}</p><div>© 2024</div>"
+    assert html_text.main_text(page) == f"{text}\n\n{text}"
+
+
+def test_marks_inside_the_text_are_kept():
+    page = f"<svg/><p>{LONG}</p><p>Photo © the paper. {LONG}</p><button/><p>{LONG}<svg><title>No</title></svg></p><select><option>One</select>"
+    assert html_text.main_text(page).split("\n\n") == [LONG.strip(), f"Photo © the paper. {LONG.strip()}", LONG.strip()]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<button>", "<div>", "</x>", "<a '", '<a ">', "<div></x>", "<li><ul>", "<div class=ad>", "<!--", "<svg", "<p><b id=x>"])
+def test_broken_pages_take_little_time(part):
+    start = time.process_time()
+    html_text.main_text(part * (1_000_000 // len(part)))
+    html_text.main_text(part * (1_000_000 // len(part)) + ">")
+    assert time.process_time() - start < 10
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (None, None, PAGE, "x"), (1, "u", "<p>" * 200_000, "x")], "page_id long, url string, html string, text string")
     rows = html_text.extract_texts(pages).collect()
@@ -69,10 +104,9 @@ def test_encoded_table(spark):
 
 
 def test_packing_loses_no_token(spark):
-    texts = [*_random_texts(300), "word and word " * 3000]
+    texts = [*_random_texts(300), "word and word " * 3000, "a" + " " * 2_000_000, "\t" * 2_000_000 + "b", "\n" * 2_000_000 + "<|endoftext|>c"]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)] + [(9999, None, 0)], "doc_id long, text string, offset int")
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     ids = {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate([*texts])} | {9999: [1]}
     rows = packing.pack_documents(docs).collect()
     for doc_id, own in ids.items():
