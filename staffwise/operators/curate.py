@@ -191,6 +191,10 @@ def fill_null_provider_id(curated: DataFrame) -> DataFrame:
     return curated.where(~missing).unionByName(filled)
 
 
+BASE_MEASURES = ("TOTAL_HPRD", "RN_HPRD", "LPN_HPRD", "CNA_HPRD")
+BASE_COLUMNS = [*KEY, *ORG, "month", *BASE_MEASURES]
+
+
 def base_fill(curated: DataFrame) -> DataFrame:
     """Null-free base rows that every staffing mart averages."""
     filled = fill_null_provider_id(curated)
@@ -203,7 +207,7 @@ def base_fill(curated: DataFrame) -> DataFrame:
         *[
             F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) if c in curated.columns
             else F.lit(0.0).alias(c)
-            for c in ("TOTAL_HPRD", "RN_HPRD", "LPN_HPRD", "CNA_HPRD")
+            for c in BASE_MEASURES
         ],
     )
 

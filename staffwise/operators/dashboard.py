@@ -43,8 +43,8 @@ def _own_view(state: Column) -> Column:
 def state_options(hours: DataFrame) -> DataFrame:
     """``ALL`` first, then every distinct non-null state in ascending order, numbered from 1.
 
-    A state stored as ``ALL`` has no view of its own: its name already means every row."""
-    states = hours.select(F.col("STATE").alias("state")).where(_own_view(F.col("state"))).distinct()
+    States are listed as stored, so one stored as ``ALL`` is there again at its place."""
+    states = hours.select(F.col("STATE").alias("state")).where("state IS NOT NULL").distinct()
     listed = states.select(F.lit(1).alias("_group"), "state").unionByName(
         hours.sparkSession.createDataFrame([(0, ALL)], "_group int, state string")
     )
@@ -214,8 +214,10 @@ def _by_view(df: DataFrame, extra_keys: list[str], *aggs: Column) -> DataFrame:
 
 
 def state_kpi_table(hours: DataFrame, ratio: DataFrame, overtime: DataFrame) -> DataFrame:
-    """``kpi_summary`` for every state option at once, one row per view."""
-    options = state_options(hours).select(F.col("state").alias("view_state"))
+    """``kpi_summary`` for every state option at once, one row per view.
+
+    A state stored as ``ALL`` has no view of its own: its name already means every row."""
+    options = state_options(hours).select(F.col("state").alias("view_state")).distinct()
     head = _by_view(
         hours, [],
         F.count_distinct("PROVNUM").alias("facilities"),

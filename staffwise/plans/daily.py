@@ -7,9 +7,7 @@ exact repeats count once.
 
 from __future__ import annotations
 
-import json
 import os
-import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +16,14 @@ from pyspark.sql import functions as F
 from staffwise.functions import month_of
 from staffwise.operators import daily as d
 from staffwise.operators import dashboard as dash
-from staffwise.operators import quality, star
+from staffwise.operators import quality, shifts, spans, star
 from staffwise.operators import submissions as sub
 from staffwise.operators.curate import curate_provider_snapshot as _curate
 from staffwise.operators.history import provider_dimension_history
 from staffwise.session import run_folder
 from staffwise.sources import daily_staffing, provider_extracts, write_parquet
-from staffwise.sources.files import balanced_by, current_version, publish, subfolders
 from staffwise.sources.tables import DAILY_STAFFING_SCHEMA
+from staffwise.sources.versions import read_parts, replace_parts
 
 
 def current_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,18 +36,6 @@ def touched_months(batch: DataFrame) -> list[str | None]:
     return [r.m for r in batch.select(month_of(F.col("workdate")).alias("m")).distinct().collect()]
 
 
-def _month_folders(spark: SparkSession, table_path: str) -> dict[str, str]:
-    """Where the current rows of each work month lie, by month folder name."""
-    return json.loads(current_version(spark, table_path) or "{}")
-
-
-def _read_months(spark: SparkSession, table_path: str, folders: list[str]) -> DataFrame:
-    if not folders:
-        return spark.createDataFrame([], DAILY_STAFFING_SCHEMA).select(*d.DAILY_COLUMNS)
-    paths = [os.path.join(table_path, folder) for folder in folders]
-    return spark.read.schema(DAILY_STAFFING_SCHEMA).parquet(*paths).select(*d.DAILY_COLUMNS)
-
-
 def _month_key(month: str | None) -> str:
     return f"work_month={month or '__HIVE_DEFAULT_PARTITION__'}"
 
@@ -63,26 +49,19 @@ def upsert_into(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     batch completes it. Rerunning a finished batch changes no row, and an older submission
     never replaces a newer one. Superseded folders stay for readers that still use them.
     """
-    folders = _month_folders(spark, table_path)
     months = [_month_key(m) for m in touched_months(batch)]
     if not months:
         return
-    old = _read_months(spark, table_path, [folders[m] for m in months if m in folders])
+    old = read_parts(spark, table_path, DAILY_STAFFING_SCHEMA, months)
     merged = d.merge_submissions(old, batch).withColumn("work_month", month_of(F.col("workdate")))
-    version = f"batch-{uuid.uuid4().hex}"
-    target = os.path.join(table_path, version)
-    write_parquet(balanced_by(merged, "work_month"), target, partition_by=["work_month"])
-    written = {month: f"{version}/{month}" for month in subfolders(spark, target)}
-    publish(spark, table_path, json.dumps(folders | written))
+    replace_parts(spark, table_path, merged, "work_month")
 
 
 def read_current(spark: SparkSession, table_path: str, months: list[str | None] | None = None) -> DataFrame:
     """The provider-day table at ``table_path`` with the submission columns; with
     ``months``, only the folders of those work months are listed and read."""
-    folders = _month_folders(spark, table_path)
-    if months is not None:
-        folders = {m: folders[m] for m in map(_month_key, months) if m in folders}
-    return _read_months(spark, table_path, list(folders.values()))
+    parts = None if months is None else map(_month_key, months)
+    return read_parts(spark, table_path, DAILY_STAFFING_SCHEMA, parts).select(*d.DAILY_COLUMNS)
 
 
 def upsert_daily_staffing(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,6 +186,19 @@ def approx_facilities_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return d.approx_facilities_by_state(current_days(spark, folder))
 
 
+def facilities_over_any_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a summary of the reporting facilities per state and month, and estimate from the
+    written summaries how many distinct ones reported over every span of months."""
+    out = os.path.join(run_folder(spark, "facility_summaries"), "summaries")
+    write_parquet(spans.facility_summaries(current_days(spark, folder)), out)
+    return spans.facilities_by_span(spark.read.parquet(out))
+
+
+def staffing_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods of one staffing level of every provider, and the shifts between them."""
+    return shifts.staffing_level_shifts(current_days(spark, folder))
+
+
 def validate_daily_staffing(spark: SparkSession, folder: str) -> DataFrame:
     """Count the submissions that break each data rule per quarter, and write them, with
     the rules they break, to a quarantine table in a new run folder."""

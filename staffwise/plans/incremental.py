@@ -6,11 +6,10 @@ aggregate over its rows, compares the fingerprints with the manifest of files al
 curated, and curates only new or changed files. Month fallbacks are decided per file,
 so curating one file never changes another file's rows.
 
-The curated table is partitioned by ``source_file``; a reprocessed file's partition
-is replaced whole (dynamic partition overwrite), so readers never see a mix of its
-old and new rows. A new version of the manifest is published after the table is written,
-so a run stopped at any point simply reprocesses the same files on restart and writes the
-same rows again.
+Each file is a part of the curated table, and all parts of a run are replaced in one step,
+so readers never miss a file's rows or see a mix of old and new ones. A new version of the
+manifest is published after the table, so a run stopped at any point simply reprocesses the
+same files on restart and writes the same rows again.
 """
 
 from __future__ import annotations
@@ -25,16 +24,13 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from staffwise.operators import curate as cur
 from staffwise.session import run_folder
 from staffwise.sources import provider_extracts
-from staffwise.sources.files import balanced_by, current_version, publish
+from staffwise.sources.files import current_version, publish
 from staffwise.sources.tables import EXTRACT_TEXT_COLUMNS
+from staffwise.sources.versions import read_parts, replace_parts
 
-INCREMENTAL_COLUMNS = [
-    "source_file", "line_no", "PROVNUM", "PROVNAME", "STATE", "PROCESSING_DATE", "month",
-    "TOTAL_HPRD_REPORTED", "TOTAL_HPRD_ADJ", "TOTAL_HPRD",
-]
-# The table as stored: ``source_file`` is the partition column, so it comes last.
 INCREMENTAL_SCHEMA = StructType(
     [
+        StructField("source_file", StringType()),
         StructField("line_no", LongType()),
         StructField("PROVNUM", StringType()),
         StructField("PROVNAME", StringType()),
@@ -44,7 +40,6 @@ INCREMENTAL_SCHEMA = StructType(
         StructField("TOTAL_HPRD_REPORTED", DoubleType()),
         StructField("TOTAL_HPRD_ADJ", DoubleType()),
         StructField("TOTAL_HPRD", DoubleType()),
-        StructField("source_file", StringType()),
     ]
 )
 
@@ -86,14 +81,8 @@ def curate_increment(spark: SparkSession, arriving: DataFrame, table_path: str,
     if n_files == 0:
         return 0
     rows = arriving.join(todo.select("source_file"), "source_file", "left_semi")
-    curated = cur.curate_provider_snapshot(rows).select(*INCREMENTAL_COLUMNS)
-    (
-        balanced_by(curated, "source_file")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
-        .parquet(table_path)
-    )
+    curated = cur.curate_provider_snapshot(rows).select(*INCREMENTAL_SCHEMA.names)
+    replace_parts(spark, table_path, curated.withColumn("file", F.col("source_file")), "file")
     manifest, earlier = todo, current_version(spark, manifest_path)
     if earlier is not None:
         done = spark.read.parquet(os.path.join(manifest_path, earlier))
@@ -106,7 +95,7 @@ def curate_increment(spark: SparkSession, arriving: DataFrame, table_path: str,
 
 def read_incremental(spark: SparkSession, table_path: str) -> DataFrame:
     """The incrementally curated table in its column order."""
-    return spark.read.schema(INCREMENTAL_SCHEMA).parquet(table_path).select(*INCREMENTAL_COLUMNS)
+    return read_parts(spark, table_path, INCREMENTAL_SCHEMA)
 
 
 def incremental_curate_by_file(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffwise.operators import dashboard as dash
-from staffwise.plans.snapshot import build_marts, run_curation
+from staffwise.plans.snapshot import build_marts, read_curated, run_curation
 from staffwise.session import run_folder
 from staffwise.sources import provider_extracts
 
@@ -111,5 +111,5 @@ def serve_state_dashboard(spark: SparkSession, folder: str, state: str = dash.AL
     run = run_folder(spark, "serve")
     curated_path = os.path.join(run, "curated")
     run_curation(spark, provider_extracts(spark, folder), curated_path)
-    build_marts(spark, spark.read.parquet(curated_path), run)
+    build_marts(spark, read_curated(spark, curated_path), run)
     return serve_dashboard(spark, run, state)

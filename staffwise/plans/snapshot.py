@@ -6,18 +6,23 @@ a DataFrame. The dashboard functions take an optional ``view_state`` (default ``
 
 from __future__ import annotations
 
+import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.operators import curate as cur
 from staffwise.operators import dashboard as dash
-from staffwise.operators import marts
+from staffwise.operators import identity, marts
 from staffwise.operators.stats import approx_hprd_quantiles_by_state as _quantiles
 from staffwise.operators.history import provider_dimension_history as _history
 from staffwise.session import checkpoint_root, run_folder
 from staffwise.sources import provider_extracts, write_parquet
+from staffwise.sources.files import current_version, publish
+
+log = logging.getLogger(__name__)
 
 # Curation
 
@@ -58,32 +63,48 @@ def curated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_curation(spark: SparkSession, extracts: DataFrame, out_path: str, preview_rows: int = 5):
-    """Curate ``extracts``, replace the Parquet table at ``out_path`` and return
-    ``(written_rows, preview)``. Fails when the written count differs from the input count."""
-    table = cur.curate_provider_snapshot(extracts)
-    write_parquet(table, out_path)
-    written = spark.read.parquet(out_path)
+    """Curate ``extracts``, replace the table at ``out_path`` whole and return ``(written_rows, preview)``.
+
+    The new table is written beside the earlier one and takes its place only when it has as
+    many rows as ``extracts``; otherwise this fails, and readers keep the earlier table.
+    """
+    version = uuid.uuid4().hex
+    write_parquet(cur.curate_provider_snapshot(extracts), os.path.join(out_path, version))
+    written = spark.read.parquet(os.path.join(out_path, version))
     rows, given = written.count(), extracts.count()
     if rows != given:
-        raise RuntimeError(f"{out_path} has {rows} rows, but {given} were curated")
+        raise RuntimeError(f"{rows} rows were written to {out_path}, but {given} were curated")
+    publish(spark, out_path, version)
     return rows, cur.curated_preview(written, preview_rows)
 
 
-def curate_provider_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Curate the extracts into a Parquet table in a new run folder and return the written table."""
+def read_curated(spark: SparkSession, out_path: str) -> DataFrame:
+    """The table that ``run_curation`` last completed at ``out_path``."""
+    version = current_version(spark, out_path)
+    if version is None:
+        raise FileNotFoundError(f"no curated table yet under {out_path}")
+    return spark.read.parquet(os.path.join(out_path, version))
+
+
+def _curate_and_show(spark: SparkSession, extracts: DataFrame) -> DataFrame:
+    """Curate ``extracts`` in a new run folder, log how many rows were written, show the first and return the table."""
     out = os.path.join(run_folder(spark, "curated"), "curated")
-    run_curation(spark, provider_extracts(spark, folder), out)
-    return spark.read.parquet(out)
+    rows, preview = run_curation(spark, extracts, out)
+    log.info("%d curated rows written to %s", rows, out)
+    preview.show(truncate=False)
+    return read_curated(spark, out)
+
+
+def curate_provider_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Curate the extracts into a Parquet table, show its first rows and return it."""
+    return _curate_and_show(spark, provider_extracts(spark, folder))
 
 
 def curation_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Curate the extracts into a new run folder, show the first rows written, and report
-    per file what was written, where its months came from and what was lost."""
-    out = os.path.join(run_folder(spark, "curated"), "curated")
+    """Curate the extracts, show the first rows written, and report per file what was
+    written, where its months came from and what was lost."""
     extracts = provider_extracts(spark, folder)
-    _, preview = run_curation(spark, extracts, out)
-    preview.show(truncate=False)
-    return cur.curation_report(extracts, spark.read.parquet(out))
+    return cur.curation_report(extracts, _curate_and_show(spark, extracts))
 
 
 def recover_provider_numbers(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,14 +112,25 @@ def recover_provider_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return cur.recover_provider_numbers(curated(spark, folder))
 
 
+def link_facility_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """The facility behind every provider number, whatever numbers and spellings it has had."""
+    return identity.link_facility_identities(curated(spark, folder))
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared checkpoint folder, for jobs that read them several times."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def fill_null_provider_id(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated provider numbers with missing ones replaced by the row position."""
-    return cur.fill_null_provider_id(curated(spark, folder)).select(*cur.KEY, "PROVNUM")
+    """Provider numbers of all rows with missing ones replaced by the row position."""
+    return cur.fill_null_provider_id(_stored(clean_provider_keys(spark, folder).select(*cur.KEY, "PROVNUM")))
 
 
 def base(spark: SparkSession, folder: str) -> DataFrame:
-    """Null-free base rows of the staffing marts."""
-    return cur.base_fill(curated(spark, folder))
+    """Null-free base rows of the staffing marts, from extracts that are curated once."""
+    return cur.base_fill(_stored(curated(spark, folder).select(*cur.BASE_COLUMNS)))
 
 
 def curated_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,7 +232,7 @@ def build_staffing_marts(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "marts")
     curated_path = os.path.join(run, "curated")
     run_curation(spark, provider_extracts(spark, folder), curated_path)
-    built = build_marts(spark, spark.read.parquet(curated_path), run)
+    built = build_marts(spark, read_curated(spark, curated_path), run)
     return mart_sizes(spark, built)
 
 

@@ -3,8 +3,8 @@
 Submissions land as Parquet files in a folder and are read as a file stream with the
 declared submission schema. Every micro-batch is merged into the provider-day table
 (latest ``submitted_at`` wins, partitioned by work month); the monthly nurse-hours
-mart is then recomputed for just the months the batch touched and those month
-partitions are replaced.
+mart is then recomputed for just the months the batch touched, and those months are
+replaced in one step.
 
 Both steps are idempotent, so when a batch is replayed after a failure (the sink is
 at-least-once) nothing is counted twice, and a late row or correction lands in its
@@ -21,20 +21,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from staffwise.functions import month_of
 from staffwise.operators import daily as d
 from staffwise.plans.daily import read_current, touched_months, upsert_into
 from staffwise.session import run_folder
-from staffwise.sources.files import balanced_by, path_exists, table_stream_location
+from staffwise.sources.files import table_stream_location
 from staffwise.sources.tables import DAILY_STAFFING_SCHEMA
+from staffwise.sources.versions import read_parts, replace_parts
 
 NURSE_HOURS_SCHEMA = StructType(
     [
         StructField("PROVNUM", StringType()),
         StructField("PROVNAME", StringType()),
         StructField("STATE", StringType()),
-        StructField("total_hours", DoubleType()),
         StructField("month", StringType()),
+        StructField("total_hours", DoubleType()),
     ]
 )
 
@@ -60,25 +60,17 @@ def submission_stream(
 
 def refresh_nurse_hours(spark: SparkSession, day_table: str, mart_path: str, months: list[str]) -> None:
     """Recompute total nurse hours for ``months`` from the provider-day table and replace
-    those month partitions of the mart; other months are not read or written."""
+    those months of the mart in one step; other months are not read or written."""
     if not months:
         return
     current = read_current(spark, day_table, months)
     totals = d.total_nurse_hours(current)
-    (
-        balanced_by(totals, "month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(mart_path)
-    )
+    replace_parts(spark, mart_path, totals.withColumn("work_month", F.col("month")), "work_month")
 
 
 def read_nurse_hours(spark: SparkSession, mart_path: str) -> DataFrame:
     """The streamed nurse-hours mart in the column order of the batch mart."""
-    return spark.read.schema(NURSE_HOURS_SCHEMA).parquet(mart_path).select(
-        "PROVNUM", "PROVNAME", "STATE", "month", "total_hours"
-    )
+    return read_parts(spark, mart_path, NURSE_HOURS_SCHEMA)
 
 
 def start_upsert_stream(
@@ -126,8 +118,4 @@ def stream_daily_nurse_hours(spark: SparkSession, folder: str) -> DataFrame:
     source, glob = table_stream_location(spark, folder, "daily_staffing")
     stream = submission_stream(spark, source, file_glob=glob)
     start_upsert_stream(stream, table, os.path.join(run, "checkpoint"), nurse_hours_mart=mart).awaitTermination()
-    if not path_exists(spark, mart):
-        return spark.createDataFrame([], NURSE_HOURS_SCHEMA).select(
-            "PROVNUM", "PROVNAME", "STATE", "month", "total_hours"
-        )
     return read_nurse_hours(spark, mart)

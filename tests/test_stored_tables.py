@@ -14,6 +14,7 @@ from staffwise.operators.ordinal import numbered_where
 from staffwise.plans import daily as daily_jobs
 from staffwise.plans import incremental as inc
 from staffwise.sources.files import current_version, publish
+from staffwise.sources import versions
 from staffwise.sources.tables import DAILY_STAFFING_SCHEMA
 
 
@@ -41,7 +42,7 @@ def test_upsert_stopped_before_its_last_step(spark, scratch_dir, monkeypatch):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
-        stopped.setattr(daily_jobs, "publish", stop)
+        stopped.setattr(versions, "publish", stop)
         daily_jobs.upsert_into(spark, change, table)
     assert _hours(daily_jobs.read_current(spark, table)) == [("1", "2024-01-05", 1.0), ("2", "2024-03-05", 2.0)]
     daily_jobs.upsert_into(spark, change, table)
@@ -95,14 +96,14 @@ def test_small_groups_of_facilities_are_estimated_closely(spark):
     assert estimates.where(F.abs(F.col("facilities_estimate") - 19) > 0.95).count() == 0
 
 
-def test_a_state_stored_as_all_has_no_view_of_its_own(spark):
+def test_a_state_stored_as_all_is_listed_but_has_no_view_of_its_own(spark):
     hours = spark.createDataFrame(
         [("1", "A", "ALL", "2024-01", 2.0), ("2", "B", "TX", "2024-01", 4.0), ("3", "C", None, "2024-01", 6.0)],
         "PROVNUM string, PROVNAME string, STATE string, month string, total_hours double",
     )
     ratio = hours.select("STATE", F.lit(1.5).alias("nurse_hours_per_patient"))
     overtime = hours.select("STATE", F.when(F.col("STATE") == "TX", 0.25).alias("overtime_pct"))
-    assert [(r.position, r.state) for r in dash.state_options(hours).collect()] == [(1, "ALL"), (2, "TX")]
+    assert [(r.position, r.state) for r in dash.state_options(hours).collect()] == [(1, "ALL"), (2, "ALL"), (3, "TX")]
     table = {r.view_state: r for r in dash.state_kpi_table(hours, ratio, overtime).collect()}
     assert len(table) == dash.state_kpi_table(hours, ratio, overtime).count() == 2
     assert (table["ALL"].facilities, table["ALL"].avg_hprd, table["ALL"].overtime_text) == (3, 4.0, "25.0%")

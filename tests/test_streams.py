@@ -151,7 +151,7 @@ def test_incremental_curation_over_runs(spark, folder, scratch_dir):
     assert inc.curate_increment(spark, extracts, table, manifest) == len(files) - len(first) + 1
     # Run 3: nothing changed, nothing is curated.
     assert inc.curate_increment(spark, extracts, table, manifest) == 0
-    want = cur.curate_provider_snapshot(extracts).select(*inc.INCREMENTAL_COLUMNS)
+    want = cur.curate_provider_snapshot(extracts).select(*inc.INCREMENTAL_SCHEMA.names)
     assert _rows(inc.read_incremental(spark, table)) == _rows(want)
 
 
