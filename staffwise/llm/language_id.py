@@ -25,6 +25,7 @@ ORDERS = (3, 5)
 BITS = 16
 DIMENSIONS = 16
 TRAINING_DOCUMENTS = 600  # of each language
+TRAINING_BUCKETS = 4096  # of each text, the most frequent ones
 EPOCHS = 8
 LEARNING_RATE = 2.0
 FOLDS, HELD_OUT = 4, 2
@@ -32,20 +33,27 @@ FOLDS, HELD_OUT = 4, 2
 
 @dataclass
 class LanguageModel:
-    """Softmax inputs of every n-gram bucket, and what turns their average into scores."""
+    """The embedding of every n-gram bucket, and what turns their average into scores.
+
+    With few languages, ``embeddings`` has each bucket's softmax inputs and ``weights`` is None.
+    """
 
     languages: list[str]
-    logits: np.ndarray
+    embeddings: np.ndarray
+    weights: np.ndarray | None
     bias: np.ndarray
     temperature: float = 1.0
     least_score: float = 0.0
 
     def raw(self, text: bytes) -> np.ndarray:
-        total, count = np.zeros(len(self.languages)), 0
+        total, count = np.zeros(self.embeddings.shape[1]), 0
         for buckets in hashed_ngrams(text, ORDERS, BITS):
-            total += self.logits.take(buckets, axis=0).sum(axis=0, dtype=np.float64)
+            total += self.embeddings.take(buckets, axis=0).sum(axis=0, dtype=np.float64)
             count += len(buckets)
-        return total / max(count, 1) + self.bias
+        return self.from_average(total / max(count, 1))
+
+    def from_average(self, average: np.ndarray) -> np.ndarray:
+        return (average if self.weights is None else average @ self.weights) + self.bias
 
     def predict(self, text: bytes) -> tuple[str, float]:
         """The language of ``text`` and its probability; ``und`` and 0 if it has no letter."""
@@ -69,10 +77,13 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def _counted(texts: list[bytes]) -> dict[str, list[bytes]]:
-    """Each text's n-gram buckets and their shares, as packed arrays."""
+    """Each text's n-gram buckets and their shares, as packed arrays of a bounded size."""
     buckets, shares = [], []
     for text in texts:
         own, counts = np.unique(np.concatenate([*hashed_ngrams(text, ORDERS, BITS), np.empty(0, np.int32)]), return_counts=True)
+        if len(own) > TRAINING_BUCKETS:
+            most = np.sort(np.argsort(-counts, kind="stable")[:TRAINING_BUCKETS])
+            own, counts = own[most], counts[most]
         buckets.append(own.astype(np.int32).tobytes())
         shares.append((counts / max(counts.sum(), 1)).astype(np.float32).tobytes())
     return {"buckets": buckets, "shares": shares}
@@ -82,7 +93,7 @@ def fit_languages(labels: list[str], features: list[tuple[np.ndarray, np.ndarray
     """A model of the languages in ``labels``; ``features`` has the buckets of each text and their shares."""
     languages = sorted(set(labels))
     if not languages:
-        return LanguageModel([], np.zeros((1 << BITS, 0), np.float32), np.zeros(0))
+        return LanguageModel([], np.zeros((1 << BITS, 0), np.float32), None, np.zeros(0))
     random = np.random.default_rng(seed)
     target = np.array([languages.index(x) for x in labels])
     order = random.permutation(len(labels))
@@ -99,8 +110,9 @@ def fit_languages(labels: list[str], features: list[tuple[np.ndarray, np.ndarray
         weights -= rate * np.outer(mean, error)
         bias -= rate * 0.1 * error
         embeddings[buckets] -= rate * shares[:, None] * back * len(buckets) ** 0.5
-    model = LanguageModel(languages, embeddings @ weights, bias.astype(np.float64))
-    raw = np.array([shares @ model.logits[buckets] + bias for buckets, shares in (features[i] for i in kept_back)], np.float64)
+    few = len(languages) <= DIMENSIONS
+    model = LanguageModel(languages, *((embeddings @ weights, None) if few else (embeddings, weights)), bias.astype(np.float64))
+    raw = np.array([model.from_average(shares @ model.embeddings[buckets]) for buckets, shares in (features[i] for i in kept_back)])
     # Smoothed targets keep the temperature finite when every kept-back text is right.
     sure = (len(raw) + 1) / (len(raw) + 1 + len(languages))
     wanted = np.full(raw.shape, (1 - sure) / max(len(languages) - 1, 1))
@@ -115,7 +127,10 @@ def fit_languages(labels: list[str], features: list[tuple[np.ndarray, np.ndarray
 
 
 def train_languages(docs: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Learn from about ``per_language`` documents of each value of ``lang``, none of them held out."""
+    """Learn every value of ``lang`` from about ``per_language`` of its documents, none of them held out.
+
+    With many languages each has fewer, so that what the driver gathers stays bounded.
+    """
     known = docs.where(fold(FOLDS) != HELD_OUT).select("doc_id", "text", "lang")
     rows = map_texts(
         balanced_sample(known, "lang", per_language), _counted, "buckets binary, shares binary", ("lang", "doc_id")

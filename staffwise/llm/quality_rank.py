@@ -25,7 +25,8 @@ TRAINING_DOCUMENTS = 3000  # of either class
 PAIRS = 60000
 STEPS = 400
 DECAY = 1e-3
-GOOD_SCORE = 0.5
+SURE = 10.0
+MOST_ABOVE = 500.0
 FOLDS, HELD_OUT = 3, 1
 # The pass mark's rank is right to one part in this many.
 RANKS = 10_000
@@ -50,14 +51,10 @@ def features(text: bytes) -> np.ndarray:
 
 @dataclass
 class QualityModel:
-    """The weight of every feature and the pass mark."""
+    """The weight of every feature, and the share of bad documents among the labelled ones."""
 
     weights: np.ndarray
-    mark: float
-
-    def score(self, text: bytes) -> float:
-        """From 0 to 1; 0.5 is the pass mark."""
-        return float(1 / (1 + np.exp(-np.clip(features(text) @ self.weights - self.mark, -500, 500))))
+    bad_share: float
 
 
 def fit_weights(labels: np.ndarray, rows: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -73,23 +70,22 @@ def fit_weights(labels: np.ndarray, rows: np.ndarray, seed: int = 0) -> np.ndarr
     return weights / scale
 
 
-def pass_mark(docs: DataFrame, weights: np.ndarray, bad_share: float) -> float:
-    """The middle between the scores on either side of the ``bad_share`` quantile of all ``docs``."""
-    checkpoint_root(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
-    scores = map_texts(
-        docs, lambda texts: {"score": [float(features(t) @ shared.value) for t in texts]}, "score double", ()
-    ).checkpoint()
-    below = scores.agg(F.percentile_approx("score", bad_share, RANKS)).first()[0]
-    above = scores.where(F.col("score") > below).agg(F.min("score")).first()[0]
-    return below if above is None else (below + above) / 2
+def pass_mark(scores: DataFrame, bad_share: float) -> float:
+    """The middle between the values of ``raw`` on either side of the ``bad_share`` quantile of all ``scores``.
+
+    A share of 0 or 1 passes or fails every document.
+    """
+    if bad_share in (0, 1):
+        return SURE if bad_share else -SURE
+    below = scores.agg(F.percentile_approx("raw", bad_share, RANKS)).first()[0]
+    above = scores.where(F.col("raw") > below).agg(F.min("raw")).first()[0] if below is not None else None
+    return (below or 0.0) if above is None else (below + above) / 2
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_DOCUMENTS) -> QualityModel:
     """Learn from about ``per_class`` good and as many bad labelled documents, none of them held out.
 
-    The pass mark is taken from the scores of all ``docs``. With one class only there are
-    no pairs, and every text passes or fails with it.
+    With one class only there are no pairs, and every text passes or fails with it.
     """
     sample = labelled_documents(docs, labels, "quality", per_class, FOLDS, HELD_OUT)
     rows = map_texts(
@@ -98,25 +94,26 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_
     rows.sort(key=lambda r: (r.doc_id, r.features))
     known = np.array([r.label for r in rows])
     if not len(known) or known.min() == known.max():
-        return QualityModel(np.zeros(len(features(b""))), -10.0 if len(known) and known[0] else 10.0)
-    weights = fit_weights(known, np.array([r.features for r in rows]))
+        return QualityModel(np.zeros(len(features(b""))), 0.0 if len(known) and known[0] else 1.0)
     good = labels.where(fold(FOLDS) != HELD_OUT).agg(F.avg("quality")).first()[0]
-    return QualityModel(weights, pass_mark(docs, weights, 1 - good))
+    return QualityModel(fit_weights(known, np.array([r.features for r in rows])), 1 - good)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The quality of every document: doc_id, held_out, score and predicted (1 from the pass mark up).
 
-    Only the text decides. A null text scores like an empty one.
+    Texts are read once. The pass mark, a score of 0.5, is the quantile of all ``docs`` that
+    the share of bad documents gives. A null text scores like an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(texts: list[bytes]) -> dict[str, object]:
-        scores = [shared.value.score(t) for t in texts]
-        return {"score": scores, "predicted": [int(s >= GOOD_SCORE) for s in scores]}
-
+    checkpoint_root(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model.weights)
     held_out = (fold(FOLDS) == HELD_OUT).alias("held_out")
-    return map_texts(docs, score, "score double, predicted int", ("doc_id", held_out))
+    scores = map_texts(
+        docs, lambda texts: {"raw": [float(features(t) @ shared.value) for t in texts]}, "raw double", ("doc_id", held_out)
+    ).checkpoint()
+    above = F.col("raw") - pass_mark(scores, model.bad_share)
+    score = 1 / (1 + F.exp(-F.greatest(F.least(above, F.lit(MOST_ABOVE)), F.lit(-MOST_ABOVE))))
+    return scores.select("doc_id", "held_out", score.alias("score"), (above >= 0).cast("int").alias("predicted"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,24 +7,21 @@ from pyspark.sql import functions as F
 
 from staffwise.llm.rows import fold, id_text
 
-MAX_LABELS = 200
+# About so many rows are drawn at most, whatever the number of labels.
+MOST_ROWS = 8192
 
 
-def balanced_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
+def balanced_sample(rows: DataFrame, label: str, per_label: int, most_rows: int = MOST_ROWS) -> DataFrame:
     """About ``per_label`` rows of each value of ``label``, drawn by a hash of the doc_id.
 
-    The ``MAX_LABELS`` most frequent values are drawn from; rows without one are left out.
+    With many values, each has an equal share of ``most_rows`` instead. Rows without a value
+    are left out.
     """
-    shares = (
-        rows.where(F.col(label).isNotNull())
-        .groupBy(F.col(label).alias("_label"))
-        .count()
-        .orderBy(F.desc("count"), "_label")
-        .limit(MAX_LABELS)
-        .select("_label", (per_label / F.col("count")).alias("_share"))
-    )
+    counts = rows.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("_label")).count()
+    per_label = min(per_label, most_rows / max(counts.count(), 1))
+    shares = counts.select("_label", (per_label / F.col("count")).alias("_share"))
     draw = F.pmod(F.xxhash64(id_text(), F.lit(7)), F.lit(1 << 30)) / (1 << 30)
-    return rows.join(F.broadcast(shares), F.col(label) == F.col("_label")).where(draw < F.col("_share")).drop("_label", "_share")
+    return rows.join(shares, F.col(label) == F.col("_label")).where(draw < F.col("_share")).drop("_label", "_share")
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, per_label: int, folds: int, held_out: int) -> DataFrame:

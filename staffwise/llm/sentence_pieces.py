@@ -28,6 +28,7 @@ from staffwise.llm.rows import documents, map_texts
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 KEPT_WORDS = 300_000
+KEPT_CHARS = 64  # in a text without spaces, a word can be as long as the text
 INFINITE = float("inf")
 
 
@@ -117,8 +118,9 @@ class PieceTransducer:
                 ids += [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
             self.paths[word] = np.array(ids, np.int32).tobytes()
         ids = np.frombuffer(b"".join(map(self.paths.__getitem__, words)), np.int32)
-        if len(self.paths) > KEPT_WORDS:
-            for word in new:
+        full = len(self.paths) > KEPT_WORDS
+        for word in new:
+            if full or len(word) > KEPT_CHARS:
                 del self.paths[word]
         return ids
 

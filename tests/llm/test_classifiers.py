@@ -69,6 +69,20 @@ def test_an_unknown_language_is_rejected(docs):
     assert not model.accepts(*model.predict(text.encode()))
 
 
+def test_hundreds_of_languages_are_all_learned(spark):
+    """300 made-up languages of a few hundred words each, and a bounded number of documents to learn from."""
+    rng = random.Random(1)
+    rows = []
+    for number in range(300):
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(4, 8))) for _ in range(60)]
+        rows += [(400 * number + i, " ".join(rng.choices(words, k=60)), f"l{number}") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train_languages(docs)
+    assert len(model.languages) == 300
+    found = language_id.identify_languages(docs, model).where("held_out").join(docs, "doc_id").collect()
+    assert np.mean([r.lang_pred == r.lang for r in found]) > 0.9
+
+
 def test_languages_without_training_rows(odd):
     model = language_id.train_languages(odd.limit(0))
     assert {r.lang_pred for r in language_id.identify_languages(odd, model).collect()} == {"und"}
