@@ -51,7 +51,8 @@ def similar_names(named: DataFrame) -> DataFrame:
     """
     traced = named.select("place", "name", F.explode(F.array_distinct(F.transform(_traces(F.col("name")), lambda text: F.xxhash64(text)))).alias("trace"))
     others = traced.select("place", F.col("name").alias("other"), "trace")
-    pairs = traced.join(others, ["place", "trace"]).where("name < other").select("place", "name", "other").distinct()
+    # Spark takes rows made by explode for far fewer than they are, and would send them all to every task.
+    pairs = traced.join(others.hint("merge"), ["place", "trace"]).where("name < other").select("place", "name", "other").distinct()
     near = pairs.where(F.levenshtein("name", "other", MOST_EDITS) >= 0)
     return near.union(named.select("place", "name", "name"))
 
