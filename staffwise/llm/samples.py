@@ -18,8 +18,10 @@ def balanced_sample(rows: DataFrame, label: str, per_label: int, most_rows: int
     are left out.
     """
     counts = rows.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("_label")).count()
-    per_label = min(per_label, most_rows / max(counts.count(), 1))
-    shares = counts.select("_label", (per_label / F.col("count")).alias("_share"))
+    labels = counts.count()
+    shares = counts.select("_label", (min(per_label, most_rows / max(labels, 1)) / F.col("count")).alias("_share"))
+    if labels <= most_rows:
+        shares = F.broadcast(shares)  # texts stay where they are
     draw = F.pmod(F.xxhash64(id_text(), F.lit(7)), F.lit(1 << 30)) / (1 << 30)
     return rows.join(shares, F.col(label) == F.col("_label")).where(draw < F.col("_share")).drop("_label", "_share")
 
