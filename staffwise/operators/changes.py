@@ -7,6 +7,8 @@ sums over rows, so these differences are all it takes to bring them up to date.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,9 +39,9 @@ def replaced_rows(known: DataFrame, submissions: DataFrame) -> DataFrame:
     return rows.select("batch_date", "sign", *DAY_KEY, "row.*").select("batch_date", "sign", *DAILY_COLUMNS)
 
 
-def _exact(hours: Column) -> Column:
-    """``hours`` as a decimal; what is no finite number counts 0."""
-    return F.coalesce(hours.try_cast(EXACT_HOURS), F.lit(0).cast(EXACT_HOURS))
+def exact_hours(columns: Iterable[str]) -> Column:
+    """The sum of the hour ``columns`` as a decimal; what is no finite number counts 0."""
+    return F.coalesce(sum_hours(columns).try_cast(EXACT_HOURS), F.lit(0).cast(EXACT_HOURS))
 
 
 def mart_changes(replaced: DataFrame) -> DataFrame:
@@ -51,8 +53,8 @@ def mart_changes(replaced: DataFrame) -> DataFrame:
     ).agg(
         F.count_if(sign > 0).alias("gained_days"),
         F.count_if(sign < 0).alias("lost_days"),
-        F.sum(sign * _exact(sum_hours(DAILY_HOUR_COLUMNS))).alias("hours_change"),
-        F.sum(sign * _exact(sum_hours(CONTRACT_COLUMNS))).alias("contract_hours_change"),
+        F.sum(sign * exact_hours(DAILY_HOUR_COLUMNS)).alias("hours_change"),
+        F.sum(sign * exact_hours(CONTRACT_COLUMNS)).alias("contract_hours_change"),
         F.sum(sign * F.coalesce("mdscensus", F.lit(0))).alias("census_change"),
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.functions import month_of
+from staffwise.operators import as_of
 from staffwise.operators import daily as d
 from staffwise.operators import dashboard as dash
 from staffwise.operators import quality, shifts, spans, star
@@ -199,6 +200,15 @@ def staffing_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
     return shifts.staffing_level_shifts(current_days(spark, folder))
 
 
+def staffing_marts_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every submission with the span of dates in which it was current, and form from that
+    table the state figures as of the end of each month in which submissions were received."""
+    submissions, out = daily_staffing(spark, folder), os.path.join(run_folder(spark, "submission_spans"), "spans")
+    write_parquet(as_of.submission_spans(submissions), out)
+    received = submissions.select(F.last_day("submitted_at").alias("day")).where("day IS NOT NULL").distinct()
+    return as_of.state_figures_on(spark.read.parquet(out), [r.day for r in received.collect()])  # a date per month
+
+
 def validate_daily_staffing(spark: SparkSession, folder: str) -> DataFrame:
     """Count the submissions that break each data rule per quarter, and write them, with
     the rules they break, to a quarantine table in a new run folder."""

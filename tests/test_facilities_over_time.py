@@ -10,12 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from staffwise.operators import as_of, shifts
 from staffwise.operators import daily as d
-from staffwise.operators import shifts
 from staffwise.operators.groups import lowest_connected
 from staffwise.operators.identity import link_facility_identities, similar_names
 from staffwise.plans import changes, facility_sql
-from staffwise.plans.daily import facilities_over_any_span
+from staffwise.plans.daily import facilities_over_any_span, staffing_marts_as_of
 from staffwise.sources import daily_staffing
 from staffwise.sources.tables import DAILY_STAFFING_SCHEMA
 
@@ -83,6 +83,21 @@ def test_untouched_days_are_not_read_and_a_stopped_run_changes_nothing(spark, sc
     assert ("7", "A", "TX", "2024-01", 1.0, 0.0, 10.0) in figures(changes.monthly_hours(spark, scratch_dir))
 
 
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_figures_as_of_a_date_are_those_of_the_rows_received_by_then(spark, sf):
+    path = os.path.join(data_root(), sf)
+    submissions = daily_staffing(spark, path)
+    got = staffing_marts_as_of(spark, path).cache()
+    dates = sorted(r[0] for r in submissions.select(F.last_day("submitted_at")).distinct().collect())
+    assert sorted(r.as_of for r in got.select("as_of").distinct().collect()) == dates
+    for date in (dates[0], dates[len(dates) // 2], dates[-1]):
+        received = d.latest_per_day(submissions.where(F.to_date("submitted_at") <= F.lit(date)))
+        assert figures(got.where(F.col("as_of") == F.lit(date)).drop("as_of")) == figures(d.state_monthly_nurse_hours(received))
+    day = dates[1].replace(day=9)
+    received = d.latest_per_day(submissions.where(F.to_date("submitted_at") <= F.lit(day)))
+    assert figures(as_of.current_on(as_of.submission_spans(submissions), day)) == figures(received)
+
+
 def edits(one, other):
     row = list(range(len(other) + 1))
     for i, a in enumerate(one, 1):
