@@ -7,6 +7,7 @@ exact repeats count once.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark import StorageLevel
@@ -17,7 +18,7 @@ from staffwise.functions import month_of
 from staffwise.operators import as_of
 from staffwise.operators import daily as d
 from staffwise.operators import dashboard as dash
-from staffwise.operators import quality, shifts, spans, star
+from staffwise.operators import forecast, quality, shifts, spans, star
 from staffwise.operators import submissions as sub
 from staffwise.operators.curate import curate_provider_snapshot as _curate
 from staffwise.operators.history import provider_dimension_history
@@ -200,6 +201,11 @@ def staffing_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
     return shifts.staffing_level_shifts(current_days(spark, folder))
 
 
+def forecast_nurse_hours(spark: SparkSession, folder: str, cutoff: dt.date | None = None) -> DataFrame:
+    """Expected nurse hours of every facility over the four weeks after ``cutoff``, beside the actual ones."""
+    return forecast.forecast_nurse_hours(upsert_daily_staffing(spark, folder), cutoff)
+
+
 def staffing_marts_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Write every submission with the span of dates in which it was current, and form from that
     table the state figures as of the end of each month in which submissions were received."""

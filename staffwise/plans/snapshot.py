@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staffwise.operators import curate as cur
 from staffwise.operators import dashboard as dash
-from staffwise.operators import identity, marts
+from staffwise.operators import drift, identity, marts
 from staffwise.operators.stats import approx_hprd_quantiles_by_state as _quantiles
 from staffwise.operators.history import provider_dimension_history as _history
 from staffwise.session import checkpoint_root, run_folder
@@ -117,6 +117,11 @@ def link_facility_identities(spark: SparkSession, folder: str) -> DataFrame:
     return identity.link_facility_identities(curated(spark, folder))
 
 
+def extract_column_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every column's values lie from those of the month before."""
+    return drift.extract_column_drift(_stored(drift.comparable_rows(curated(spark, folder))))
+
+
 def _stored(rows: DataFrame) -> DataFrame:
     """``rows`` written to the shared checkpoint folder, for jobs that read them several times."""
     checkpoint_root(rows.sparkSession)
