@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2 as model_format
 from tokenizers import Tokenizer
 
 from staffwise.llm import html_text, line_dedup, packing, sentence_pieces, spot_signatures
@@ -98,6 +99,39 @@ def test_pieces_equal_the_library_and_decode():
         assert own.decode(own.encode(text)) == text.replace("▁", " ")
 
 
+@pytest.mark.parametrize("rules", ["identity", "nmt_nfkc"])
+def test_unigram_pieces_equal_the_library(rules, scratch_dir):
+    rng, model = random.Random(10), model_format.ModelProto()
+    spec = sentencepiece.SentencePieceNormalizer(rule_name=rules).serialized_normalizer_spec()
+    model.normalizer_spec.ParseFromString(spec)
+    model.normalizer_spec.remove_extra_whitespaces = rules != "identity"
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = model_format.TrainerSpec.UNIGRAM, True
+    kinds = model_format.ModelProto.SentencePiece
+    for piece, kind in (("<unk>", kinds.UNKNOWN), ("<s>", kinds.CONTROL), ("</s>", kinds.CONTROL)):
+        model.pieces.add(piece=piece, type=kind)
+    for byte in range(256):
+        model.pieces.add(piece=f"<0x{byte:02X}>", type=kinds.BYTE)
+    # A made-up vocabulary, in which many ways to cut a word compete.
+    words = {"".join(rng.choices("▁theingax1.é中", k=rng.randint(1, 4))) for _ in range(900)}
+    for piece in sorted({*"▁theingax1.", "▁▁", "▁the", "ing", *(w for w in words if "▁" not in w[1:])}):
+        model.pieces.add(piece=piece, type=kinds.NORMAL, score=-rng.uniform(2, 12))
+    path = os.path.join(scratch_dir, "made_up.model")
+    with open(path, "wb") as file:
+        file.write(model.SerializeToString())
+    library, own = sentencepiece.SentencePieceProcessor(model_file=path), sentence_pieces.PieceTransducer(path)
+    more = ["ﬁ", "e\u0301", "\u3000", "½", "¨", "\u200b", "ｶﾞ", "▁", "\r\n", "ing", "the", "then", "eating"]
+    texts = [*_random_texts(500), *("".join(rng.choices([*PARTS, *more], k=rng.randint(1, 12))) for _ in range(2500)), "   ", "the ing " * 20_000]
+    same = 0
+    for text in texts:
+        assert own.normalise(text) == library.normalize(text), repr(text)
+        ids, expected = own.encode(text).tolist(), library.encode(text)
+        assert own.decode(np.array(ids, int)) == library.decode(expected), repr(text)
+        # Pieces in another order weigh the same, and the library's rounding decides between them.
+        assert ids == expected or sorted(ids) == sorted(expected), repr(text)
+        same += ids == expected
+    assert same > 0.97 * len(texts)
+
+
 def test_encoded_table(spark):
     docs = spark.createDataFrame([(1, None, 5), (None, "a b", 5), (1, "中 " * 50_000, 5)], "doc_id long, text string, ids int")
     assert sorted((r.n_ids > 0, r.restored) for r in sentence_pieces.encode_documents(docs).collect()) == [(False, True), (True, True), (True, True)]
