@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staffwise.operators import curate as cur
 from staffwise.operators import dashboard as dash
-from staffwise.operators import drift, identity, marts
+from staffwise.operators import drift, identity, marts, peers
 from staffwise.operators.stats import approx_hprd_quantiles_by_state as _quantiles
 from staffwise.operators.history import provider_dimension_history as _history
 from staffwise.session import checkpoint_root, run_folder
@@ -122,6 +122,11 @@ def extract_column_drift(spark: SparkSession, folder: str) -> DataFrame:
     return drift.extract_column_drift(_stored(drift.comparable_rows(curated(spark, folder))))
 
 
+def compare_facility_with_peers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each facility's staffing beside that of the ten facilities most like it."""
+    return peers.compare_with_peers(_stored(peers.facility_means(curated(spark, folder))))
+
+
 def _stored(rows: DataFrame) -> DataFrame:
     """``rows`` written to the shared checkpoint folder, for jobs that read them several times."""
     checkpoint_root(rows.sparkSession)
