@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.functions import month_of
-from staffwise.operators import as_of
+from staffwise.operators import as_of, confidence
 from staffwise.operators import daily as d
 from staffwise.operators import dashboard as dash
 from staffwise.operators import forecast, quality, shifts, spans, star
@@ -94,6 +94,11 @@ def top_overtime_facilities(spark: SparkSession, folder: str) -> DataFrame:
     return d.top_overtime_facilities(d.contract_overtime_pct(current_days(spark, folder)))
 
 
+def overtime_rank_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each facility's place in the overtime ranking, and the limits within which it may lie by chance."""
+    return confidence.overtime_rank_confidence(d.contract_overtime_pct(current_days(spark, folder)))
+
+
 DAILY_MARTS = ("total_nurse_hours", "overtime_pct", "nurse_patient_ratio", "top_overtime")
 
 

@@ -75,9 +75,25 @@ SELECT DISTINCT quarter, days_after_end, count(*) OVER (PARTITION BY quarter, da
   count(*) OVER (PARTITION BY quarter ORDER BY days_after_end) / count(*) OVER (PARTITION BY quarter) AS share_so_far
 FROM late"""
 
+INCOMPLETE_QUARTER_ALERTS_SQL = f"""
+WITH days AS (SELECT provnum, workdate, submitted_at::DATE AS received, date_trunc('quarter', workdate) AS start FROM daily_staffing),
+watched AS (
+  SELECT provnum, workdate, received, start FROM days
+  UNION ALL SELECT provnum, NULL, received, start + INTERVAL 3 MONTH FROM days
+),
+in_time AS (
+  SELECT *, (start + INTERVAL 3 MONTH - INTERVAL 1 DAY + INTERVAL 45 DAY)::DATE AS due_date,
+    date_diff('day', start, start + INTERVAL 3 MONTH) AS quarter_days FROM watched WHERE received <= due_date
+)
+SELECT provnum, {_QUARTER.format('start')} AS quarter, due_date, count(DISTINCT workdate) AS received_days,
+  quarter_days - count(DISTINCT workdate) AS missing_days
+FROM in_time WHERE due_date < (SELECT max(submitted_at)::DATE FROM daily_staffing)
+GROUP BY provnum, start, due_date, quarter_days HAVING count(DISTINCT workdate) < quarter_days"""
+
 QUERY_SQL = {
     "validate_daily_staffing": VALIDATE_DAILY_STAFFING_SQL,
     "restated_quarters": RESTATED_QUARTERS_SQL,
     "quarter_reporting_gaps": QUARTER_REPORTING_GAPS_SQL,
     "submission_arrival_curve": SUBMISSION_ARRIVAL_CURVE_SQL,
+    "incomplete_quarter_alerts": INCOMPLETE_QUARTER_ALERTS_SQL,
 }
