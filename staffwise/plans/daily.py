@@ -25,7 +25,7 @@ from staffwise.operators.history import provider_dimension_history
 from staffwise.session import run_folder
 from staffwise.sources import daily_staffing, provider_extracts, write_parquet
 from staffwise.sources.tables import DAILY_STAFFING_SCHEMA
-from staffwise.sources.versions import read_parts, replace_parts
+from staffwise.sources.versions import expire_parts, part_folders, read_parts, replace_parts
 
 
 def current_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +49,7 @@ def upsert_into(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     and merged; their new rows go to a new folder, and the table then points at it in one
     step. A run stopped before that step leaves the table as it was, and rerunning the
     batch completes it. Rerunning a finished batch changes no row, and an older submission
-    never replaces a newer one. Superseded folders stay for readers that still use them.
+    never replaces a newer one. Superseded folders stay until ``expire_parts`` removes them.
     """
     months = [_month_key(m) for m in touched_months(batch)]
     if not months:
@@ -74,6 +74,24 @@ def upsert_daily_staffing(spark: SparkSession, folder: str) -> DataFrame:
     return read_current(spark, table)
 
 
+def expire_table_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the submissions of ``folder`` into a new provider-day table in the order of the
+    quarters in which they were received, and remove replaced months after each.
+
+    Returns per quarter of receipt how many months were replaced and removed, and how many
+    the table then holds.
+    """
+    table = os.path.join(run_folder(spark, "daily_expired"), "provider_days")
+    submissions, report = daily_staffing(spark, folder), []
+    quarters = submissions.select(F.trunc("submitted_at", "quarter").alias("start")).distinct().orderBy("start")
+    for start in [r.start for r in quarters.collect()]:  # a handful of dates
+        received = F.col("submitted_at")
+        in_quarter = received.isNull() if start is None else (received >= F.lit(start)) & (received < F.add_months(F.lit(start), 3))
+        upsert_into(spark, submissions.where(in_quarter), table)
+        report.append((start, expire_parts(spark, table), len(part_folders(spark, table))))
+    return spark.createDataFrame(report, "received_from date, months_removed int, months_stored int")
+
+
 def total_nurse_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Total nurse hours per facility, state and month."""
     return d.total_nurse_hours(current_days(spark, folder))

@@ -64,6 +64,23 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write ``text`` to the new file ``path``."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.create(hpath, False)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of the file ``path``."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the cluster's file system."""
     fs, hpath = _fs(spark, path)
@@ -90,6 +107,18 @@ def table_stream_location(spark: SparkSession, folder: str, name: str) -> tuple[
     return folder, f"{name}.parquet"
 
 
+def modified_files(spark: SparkSession, pattern: str) -> dict[str, float]:
+    """The files that match the glob ``pattern``, with when each was last changed in Unix seconds."""
+    fs, glob = _fs(spark, pattern)
+    return {s.getPath().toString(): s.getModificationTime() / 1000 for s in fs.globStatus(glob) or []}
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove ``path`` and all in it. Callers name only what they made themselves."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def _pointers(spark: SparkSession, out_dir: str) -> list[str]:
     """The pointer files of ``out_dir``, oldest first."""
     fs, pattern = _fs(spark, os.path.join(out_dir, f"{POINTER}*"))
@@ -106,10 +135,9 @@ def publish(spark: SparkSession, out_dir: str, version: str) -> None:
     """
     earlier = _pointers(spark, out_dir)
     number = int(earlier[-1].removeprefix(POINTER)) + 1 if earlier else 0
-    fs, draft = _fs(spark, os.path.join(out_dir, f"_draft-{uuid.uuid4().hex}"))
-    stream = fs.create(draft, False)
-    stream.write(bytearray(version.encode("utf-8")))
-    stream.close()
+    path = os.path.join(out_dir, f"_draft-{uuid.uuid4().hex}")
+    write_text(spark, path, version)
+    fs, draft = _fs(spark, path)
     _, target = _fs(spark, os.path.join(out_dir, f"{POINTER}{number:012d}"))
     if fs.exists(target) or not fs.rename(draft, target):
         raise RuntimeError(f"another job has published to {out_dir} in the meantime")
@@ -118,13 +146,7 @@ def publish(spark: SparkSession, out_dir: str, version: str) -> None:
 def current_version(spark: SparkSession, out_dir: str) -> str | None:
     """What ``out_dir`` currently points at, or ``None`` before the first publish."""
     pointers = _pointers(spark, out_dir)
-    if not pointers:
-        return None
-    fs, path = _fs(spark, os.path.join(out_dir, pointers[-1]))
-    stream = fs.open(path)
-    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    stream.close()
-    return text
+    return read_text(spark, os.path.join(out_dir, pointers[-1])) if pointers else None
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:

@@ -26,7 +26,7 @@ from staffwise.plans.daily import read_current, touched_months, upsert_into
 from staffwise.session import run_folder
 from staffwise.sources.files import table_stream_location
 from staffwise.sources.tables import DAILY_STAFFING_SCHEMA
-from staffwise.sources.versions import read_parts, replace_parts
+from staffwise.sources.versions import expire_parts, read_parts, replace_parts
 
 NURSE_HOURS_SCHEMA = StructType(
     [
@@ -79,12 +79,14 @@ def start_upsert_stream(
     checkpoint: str,
     nurse_hours_mart: str | None = None,
     available_now: bool = True,
+    expire: bool = False,
 ) -> StreamingQuery:
     """Start applying ``stream`` to the provider-day table at ``day_table``.
 
     With ``nurse_hours_mart`` set, the monthly nurse-hours mart is kept current too.
     ``available_now`` processes what has landed and stops; otherwise the query keeps
-    running and picks up new files as they land.
+    running and picks up new files as they land. ``expire`` removes months that a batch has
+    replaced, so that disk use stays bounded; readers must then use ``open_parts``.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -92,6 +94,9 @@ def start_upsert_stream(
         upsert_into(spark, batch, day_table)
         if nurse_hours_mart is not None:
             refresh_nurse_hours(spark, day_table, nurse_hours_mart, touched_months(batch))
+        for table in (day_table, nurse_hours_mart) if expire else ():
+            if table is not None:
+                expire_parts(spark, table)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
