@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions import month_of, strip_ws
@@ -245,6 +245,14 @@ MODIFIED_Z_SCALE = 0.6745
 OUTLIER_CUTOFF = 3.5
 
 
+def _with_median(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """``rows`` with the median of ``value`` over their state and month in column ``name``."""
+    group = [F.col("STATE").alias("_state"), F.col("month").alias("_month")]
+    medians = rows.groupBy(*group).agg(F.median(value).alias(name))
+    same = F.col("STATE").eqNullSafe(F.col("_state")) & F.col("month").eqNullSafe(F.col("_month"))
+    return rows.join(medians, same).drop("_state", "_month")
+
+
 def provider_month_outliers(current: DataFrame, cutoff: float = OUTLIER_CUTOFF) -> DataFrame:
     """Provider-months whose total hours per resident day lie far from their state's
     median for the month: the modified z-score, measured in median absolute deviations
@@ -253,9 +261,8 @@ def provider_month_outliers(current: DataFrame, cutoff: float = OUTLIER_CUTOFF)
     The state is the cleaned state of the current rows; a provider that submitted under
     two states in a month is measured in each. Provider-months without a census have no
     level and take no part; a state-month whose deviations are all zero has no scale and
-    flags nothing. The medians are exact. Their window shuffles the provider-month levels,
-    already aggregated from the daily rows, once by state and month; a group holds at
-    most one row per provider of that state.
+    flags nothing. The medians are exact. They are aggregated and joined back, so equal
+    levels are counted where they lie and no state-month is sorted in one task.
     """
     rows = current.select(
         strip_ws(F.upper(F.col("state"))).alias("STATE"),
@@ -273,11 +280,8 @@ def provider_month_outliers(current: DataFrame, cutoff: float = OUTLIER_CUTOFF)
         )
         .where(F.col("hprd").isNotNull())
     )
-    state_month = Window.partitionBy("STATE", "month")
-    centred = levels.withColumn("state_median_hprd", F.median("hprd").over(state_month))
-    scaled = centred.withColumn(
-        "state_mad", F.median(F.abs(F.col("hprd") - F.col("state_median_hprd"))).over(state_month)
-    )
+    centred = _with_median(levels, F.col("hprd"), "state_median_hprd")
+    scaled = _with_median(centred, F.abs(F.col("hprd") - F.col("state_median_hprd")), "state_mad")
     robust_z = F.try_divide(
         F.lit(MODIFIED_Z_SCALE) * (F.col("hprd") - F.col("state_median_hprd")),
         F.nullif(F.col("state_mad"), F.lit(0.0)),
