@@ -2,13 +2,16 @@
 
 Every good document of a labelled sample is preferred to bad ones. In the Bradley-Terry
 model the chance that one document is preferred to another is the logistic function of
-the difference of their scores; scores are linear in a few features of the text, so the
-model is a logistic regression on feature differences. The pass mark is the quantile of
+the difference of their scores; scores are linear in features of the text, some counts and
+how often it uses each of many groups of words, so the model is a logistic regression on
+feature differences. The pass mark is the quantile of
 all documents' scores below which as large a share lies as is labelled bad.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +28,7 @@ TRAINING_DOCUMENTS = 3000  # of either class
 PAIRS = 60000
 STEPS = 400
 DECAY = 1e-3
+WORD_GROUPS = 256  # words are grouped by a hash
 SURE = 10.0
 MOST_ABOVE = 500.0
 FOLDS, HELD_OUT = 3, 1
@@ -32,6 +36,13 @@ FOLDS, HELD_OUT = 3, 1
 RANKS = 10_000
 
 
+def word_use(m: Measures) -> np.ndarray:
+    """The share of the text's words, in lower case, in each group."""
+    counts = Counter(m.words)
+    groups = np.fromiter((zlib.crc32(word.lower()) % WORD_GROUPS for word in counts), np.int64, len(counts))
+    return np.bincount(groups, np.fromiter(counts.values(), float, len(counts)), WORD_GROUPS) / max(m.n_words, 1)
+
+
 def features(text: bytes) -> np.ndarray:
     """What the score of ``text`` depends on; shares are on a logarithmic scale."""
     m = Measures(text)
@@ -46,7 +57,7 @@ def features(text: bytes) -> np.ndarray:
         1 - m.n_distinct_words / words,
     ]
     size = np.log1p([m.n_words, m.word_bytes / words, m.n_words / max(len(m.lines), 1)])
-    return np.concatenate([np.log1p(np.multiply(shares, 200)), size, [m.n_words < 50]])
+    return np.concatenate([np.log1p(np.multiply(shares, 200)), size, [m.n_words < 50], word_use(m)])
 
 
 @dataclass
@@ -61,10 +72,12 @@ def fit_weights(labels: np.ndarray, rows: np.ndarray, seed: int = 0) -> np.ndarr
     """The weights learned from texts with the features ``rows``; label 1 is good, and both occur."""
     random = np.random.default_rng(seed)
     scale = rows.std(axis=0) + 1e-6
+    scale[-WORD_GROUPS:] *= np.sqrt(WORD_GROUPS)  # together they weigh like one of the counts
     good, bad = (random.choice(np.flatnonzero(labels == side), PAIRS) for side in (1, 0))
-    difference = (rows[good] - rows[bad]) / scale
-    weights = np.zeros(rows.shape[1])
-    for step in range(STEPS):
+    rows = (rows / scale).astype(np.float32)
+    difference = rows[good] - rows[bad]
+    weights = np.zeros(rows.shape[1], np.float32)
+    for _ in range(STEPS):
         lost = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
         weights += 2.0 * (lost @ difference / PAIRS - DECAY * weights)
     return weights / scale

@@ -112,6 +112,16 @@ def test_quality_of_held_out_documents(spark, folder, labels):
     assert np.mean([r.predicted == r.quality for r in rows]) > 0.95
 
 
+def test_quality_is_learned_from_words_too(spark):
+    """Made-up texts that differ in nothing but which words they use."""
+    rng = random.Random(2)
+    words = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(80)] for _ in range(2)]
+    docs = spark.createDataFrame([(i, " ".join(rng.sample(words[i % 2], 60))) for i in range(600)], "doc_id long, text string")
+    known = docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS quality")
+    rows = quality_rank.score_quality(docs, quality_rank.train_quality(docs, known)).where("held_out").collect()
+    assert len(rows) > 100 and np.mean([r.predicted == r.doc_id % 2 for r in rows]) > 0.9
+
+
 def test_quality_mark_is_a_quantile_of_all_documents(docs, labels):
     known = labels.where(quality_rank.fold(quality_rank.FOLDS) != quality_rank.HELD_OUT).toPandas()
     model = quality_rank.train_quality(docs, labels, per_class=20)
