@@ -46,8 +46,10 @@ def overtime_rank_confidence(overtime: DataFrame, draws: int = DRAWS) -> DataFra
     facilities = overtime.where("overtime_pct IS NOT NULL").groupBy(*ORG)
     shares = facilities.agg(F.sort_array(F.collect_list("overtime_pct")).alias("shares"))
     blocks = F.explode(F.sequence(F.lit(0), F.lit(-(-draws // DRAWS_AT_ONCE)))).alias("block")
+    tasks = int(overtime.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     averages = (
         shares.select(*ORG, "shares", F.xxhash64(*ORG).alias("seed"), blocks)
+        .repartition(tasks, *ORG, "block")  # by number, as the small rows here turn into many
         .select(*ORG, "block", F.posexplode(_averages("shares", "seed", "block")).alias("draw", "average"))
     )
     in_draw = Window.partitionBy("block", "draw").orderBy(F.desc(F.round("average", DECIMALS)))
