@@ -24,6 +24,7 @@ from staffwise.operators.curate import curate_provider_snapshot as _curate
 from staffwise.operators.history import provider_dimension_history
 from staffwise.session import run_folder
 from staffwise.sources import daily_staffing, provider_extracts, write_parquet
+from staffwise.sources.files import balanced_by, subfolders
 from staffwise.sources.tables import DAILY_STAFFING_SCHEMA
 from staffwise.sources.versions import expire_parts, part_folders, read_parts, replace_parts
 
@@ -81,15 +82,16 @@ def expire_table_versions(spark: SparkSession, folder: str) -> DataFrame:
     Returns per quarter of receipt how many months were replaced and removed, and how many
     the table then holds.
     """
-    table = os.path.join(run_folder(spark, "daily_expired"), "provider_days")
-    submissions, report = daily_staffing(spark, folder), []
-    quarters = submissions.select(F.trunc("submitted_at", "quarter").alias("start")).distinct().orderBy("start")
-    for start in [r.start for r in quarters.collect()]:  # a handful of dates
-        received = F.col("submitted_at")
-        in_quarter = received.isNull() if start is None else (received >= F.lit(start)) & (received < F.add_months(F.lit(start), 3))
-        upsert_into(spark, submissions.where(in_quarter), table)
-        report.append((start, expire_parts(spark, table), len(part_folders(spark, table))))
-    return spark.createDataFrame(report, "received_from date, months_removed int, months_stored int")
+    out = run_folder(spark, "daily_expired")
+    table, batches, report = os.path.join(out, "provider_days"), os.path.join(out, "batches"), []
+    received = daily_staffing(spark, folder).withColumn("received_from", F.trunc("submitted_at", "quarter"))
+    write_parquet(balanced_by(received, "received_from"), batches, partition_by=["received_from"])
+    for name in sorted(subfolders(spark, batches)):  # a quarter each, so that a batch reads its own rows only
+        upsert_into(spark, spark.read.schema(DAILY_STAFFING_SCHEMA).parquet(os.path.join(batches, name)), table)
+        start = name.removeprefix("received_from=")
+        report.append((start if start[0].isdigit() else None, expire_parts(spark, table), len(part_folders(spark, table))))
+    report = spark.createDataFrame(report, "received_from string, months_removed int, months_stored int")
+    return report.withColumn("received_from", F.col("received_from").cast("date"))
 
 
 def total_nurse_hours(spark: SparkSession, folder: str) -> DataFrame:
