@@ -53,3 +53,10 @@ def test_means_take_finite_values_of_known_providers(spark):
     rows = [("1", " 10 ", "5", 1.0, 2.0), ("1", "inf", "7", 3.0, None), ("2", "x", "5", 1.0, 2.0), (None, "1", "1", 1.0, 1.0)]
     table = spark.createDataFrame(rows, "PROVNUM string, certified_beds string, avg_residents_per_day string, TOTAL_HPRD_ADJ double, TOTAL_HPRD double")
     assert [tuple(r) for r in peers.facility_means(table).collect()] == [("1", 10.0, 6.0, 2.0, 2.0)]
+
+
+def test_a_search_stays_near_its_facility(spark):
+    rng = np.random.default_rng(7)
+    rows = [(f"{i:04}", 0.0, *map(float, place)) for i, place in enumerate(rng.uniform(0, 1, (3000, 3)))]
+    points = spark.createDataFrame(rows, "PROVNUM string, hprd double, x double, y double, z double")
+    assert peers._candidates(points, 1.0, 11).count() < 100 * len(rows)
