@@ -2,9 +2,9 @@
 
 Submissions are corrected by later ones, so every mart reads the current table,
 where the latest ``submitted_at`` of each provider-day wins. Choosing the latest is
-an ordinary aggregate (``max`` of a struct), which Spark combines on the map side;
-merging a new batch is the same aggregate over the old table and the batch, so
-reruns change nothing and an older row never replaces a newer one.
+an ordinary aggregate (``max`` of a struct); merging a new batch is the same
+aggregate over the old table and the batch, so reruns change nothing and an older
+row never replaces a newer one.
 """
 
 from __future__ import annotations
@@ -34,11 +34,21 @@ TIE_ORDER = (
 DAILY_COLUMNS = [f.name for f in DAILY_STAFFING_SCHEMA.fields]
 
 
+def by_provider_day(submissions: DataFrame) -> DataFrame:
+    """``submissions`` with all rows of a provider-day in one partition.
+
+    Hardly any provider-day is submitted twice, so an aggregate over them shrinks nothing
+    before it shuffles: each task would sort all the rows that it reads. Dealt out first,
+    the rows are sorted once, in partitions whose size doesn't follow that of the files.
+    """
+    return submissions.repartition(*DAY_KEY)
+
+
 def latest_per_day(submissions: DataFrame) -> DataFrame:
     """One row per (provnum, workdate): the submission with the greatest ``submitted_at``,
     ties broken by ``TIE_ORDER``. Exact repeats collapse into one row."""
     ordered = F.struct(*[F.col(c) for c in ("submitted_at", *TIE_ORDER)])
-    latest = submissions.groupBy(*DAY_KEY).agg(F.max(ordered).alias("_latest"))
+    latest = by_provider_day(submissions).groupBy(*DAY_KEY).agg(F.max(ordered).alias("_latest"))
     return latest.select(*DAY_KEY, "_latest.*").select(*DAILY_COLUMNS)
 
 
