@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staffwise.functions import month_of
 from staffwise.operators.curate import ORG
-from staffwise.operators.daily import CONTRACT_COLUMNS, DAILY_COLUMNS, DAY_KEY, TIE_ORDER, sum_hours
+from staffwise.operators.daily import CONTRACT_COLUMNS, DAILY_COLUMNS, DAY_KEY, TIE_ORDER, by_provider_day, sum_hours
 from staffwise.sources.tables import DAILY_HOUR_COLUMNS
 
 # Hours are added up as decimals, so that what was gained and later lost leaves nothing behind.
@@ -29,7 +29,7 @@ def replaced_rows(known: DataFrame, submissions: DataFrame) -> DataFrame:
     in the order of their dates. A batch that holds nothing newer than ``known`` changes nothing.
     """
     version = F.struct("submitted_at", *TIE_ORDER)
-    batches = submissions.groupBy(*DAY_KEY, F.to_date("submitted_at").alias("batch_date")).agg(F.max(version).alias("row"))
+    batches = by_provider_day(submissions).groupBy(*DAY_KEY, F.to_date("submitted_at").alias("batch_date")).agg(F.max(version).alias("row"))
     before = known.select(*DAY_KEY, F.lit(None).cast("date").alias("batch_date"), version.alias("row"), F.lit(0).alias("given"))
     in_order = Window.partitionBy(*DAY_KEY).orderBy("given", "batch_date")
     steps = batches.withColumn("given", F.lit(1)).unionByName(before).withColumn("new", F.max("row").over(in_order))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from staffwise.operators import daily
+from staffwise.operators import changes, daily
 from staffwise.sources.tables import DAILY_STAFFING_SCHEMA
 
 
@@ -14,10 +14,16 @@ def steps_before_shuffle(df):
     return [read[read.rindex("Exchange") :] for read in reads]
 
 
+def replaced(rows):
+    known = rows.sparkSession.createDataFrame([], DAILY_STAFFING_SCHEMA)
+    return changes.replaced_rows(known, rows)
+
+
 @pytest.mark.parametrize(
     "operator",
     [
         daily.latest_per_day,
+        replaced,
     ],
 )
 def test_submissions_are_not_sorted_as_they_are_read(spark, tmp_path, operator):
