@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staffwise.functions import month_of, strip_ws
 from staffwise.operators.changes import exact_hours
-from staffwise.operators.daily import DAILY_COLUMNS, DAY_KEY, TIE_ORDER
+from staffwise.operators.daily import DAILY_COLUMNS, DAY_KEY, TIE_ORDER, by_provider_day
 from staffwise.sources.tables import DAILY_HOUR_COLUMNS
 
 
@@ -23,7 +23,7 @@ def submission_spans(submissions: DataFrame) -> DataFrame:
     """The submissions that were current at the end of a date, with the first such date
     (current_from) and the date on which another one took their place, or null (replaced_on)."""
     version = F.struct("submitted_at", *TIE_ORDER)
-    daily = submissions.groupBy(*DAY_KEY, F.to_date("submitted_at").alias("current_from")).agg(F.max(version).alias("row"))
+    daily = by_provider_day(submissions).groupBy(*DAY_KEY, F.to_date("submitted_at").alias("current_from")).agg(F.max(version).alias("row"))
     next_date = F.lead("current_from").over(Window.partitionBy(*DAY_KEY).orderBy("current_from"))
     spans = daily.withColumn("replaced_on", next_date).select(*DAY_KEY, "current_from", "replaced_on", "row.*")
     return spans.select("current_from", "replaced_on", *DAILY_COLUMNS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from staffwise.operators import changes, daily
+from staffwise.operators import as_of, changes, daily
 from staffwise.sources.tables import DAILY_STAFFING_SCHEMA
 
 
@@ -24,6 +24,7 @@ def replaced(rows):
     [
         daily.latest_per_day,
         replaced,
+        as_of.submission_spans,
     ],
 )
 def test_submissions_are_not_sorted_as_they_are_read(spark, tmp_path, operator):
