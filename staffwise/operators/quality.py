@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions import null_if_token
+from staffwise.operators.daily import by_provider_day
 from staffwise.sources.tables import DAILY_STAFFING_SCHEMA, EXTRACT_TEXT_COLUMNS
 
 
@@ -49,6 +50,7 @@ def profile_daily_staffing(submissions: DataFrame) -> DataFrame:
     """Per calendar quarter: rows, missing cells, exact repeats and corrected provider-days
     (provider-days whose rows carry at least two distinct ``submitted_at``)."""
     cols = [f.name for f in DAILY_STAFFING_SCHEMA.fields]
+    submissions = by_provider_day(submissions)
     prof = profile_groups(submissions, "cy_qtr", cols)
     corrected = (
         submissions.groupBy("cy_qtr", "provnum", "workdate")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from staffwise.operators import as_of, changes, daily
+from staffwise.operators import as_of, changes, daily, quality
 from staffwise.sources.tables import DAILY_STAFFING_SCHEMA
 
 
@@ -25,6 +25,7 @@ def replaced(rows):
         daily.latest_per_day,
         replaced,
         as_of.submission_spans,
+        quality.profile_daily_staffing,
     ],
 )
 def test_submissions_are_not_sorted_as_they_are_read(spark, tmp_path, operator):
