@@ -34,21 +34,37 @@ TIE_ORDER = (
 DAILY_COLUMNS = [f.name for f in DAILY_STAFFING_SCHEMA.fields]
 
 
-def by_provider_day(submissions: DataFrame) -> DataFrame:
+# Submissions that one task sorts at a time, in about 150 MB of memory.
+ROWS_PER_TASK = 250_000
+
+
+def sorting_tasks(submissions: DataFrame, rows: int | None = None) -> int:
+    """How many tasks to sort ``submissions`` in, so that their memory doesn't grow with the table.
+
+    ``rows`` says about how many there are where counting them takes more than a look at the files.
+    """
+    rows = submissions.count() if rows is None else rows
+    return max(rows // ROWS_PER_TASK + 1, submissions.sparkSession.sparkContext.defaultParallelism)
+
+
+def by_provider_day(submissions: DataFrame, rows: int | None = None) -> DataFrame:
     """``submissions`` with all rows of a provider-day in one partition.
 
     Hardly any provider-day is submitted twice, so an aggregate over them shrinks nothing
     before it shuffles: each task would sort all the rows that it reads. Dealt out first,
-    the rows are sorted once, in partitions whose size doesn't follow that of the files.
+    the rows are sorted once. All days of a provider, a few thousand at most, stay together:
+    their names and places repeat and so take little room in the shuffle. ``rows`` is as in
+    ``sorting_tasks``.
     """
-    return submissions.repartition(*DAY_KEY)
+    return submissions.repartition(sorting_tasks(submissions, rows), "provnum")
 
 
-def latest_per_day(submissions: DataFrame) -> DataFrame:
+def latest_per_day(submissions: DataFrame, rows: int | None = None) -> DataFrame:
     """One row per (provnum, workdate): the submission with the greatest ``submitted_at``,
-    ties broken by ``TIE_ORDER``. Exact repeats collapse into one row."""
+    ties broken by ``TIE_ORDER``. Exact repeats collapse into one row. ``rows`` is as in
+    ``sorting_tasks``."""
     ordered = F.struct(*[F.col(c) for c in ("submitted_at", *TIE_ORDER)])
-    latest = by_provider_day(submissions).groupBy(*DAY_KEY).agg(F.max(ordered).alias("_latest"))
+    latest = by_provider_day(submissions, rows).groupBy(*DAY_KEY).agg(F.max(ordered).alias("_latest"))
     return latest.select(*DAY_KEY, "_latest.*").select(*DAILY_COLUMNS)
 
 

@@ -68,7 +68,8 @@ def apply_submissions(spark: SparkSession, submissions: DataFrame, store: str) -
     touched = [tuple(r) for r in submissions.select(*[c.alias(n) for n, c in parts.items()]).distinct().collect()]
     folders = F.concat_ws("/", "work_month", "bucket").isin([f"{month}/{bucket}" for month, bucket in touched])
     earlier = _versions(spark, store, state["runs"]).where(folders).where("sign = 1")
-    known = d.latest_per_day(earlier.join(submissions.select(*d.DAY_KEY).distinct(), d.DAY_KEY, "left_semi"))
+    resubmitted = earlier.join(submissions.select(*d.DAY_KEY).distinct(), d.DAY_KEY, "left_semi")
+    known = d.latest_per_day(resubmitted, rows=submissions.count())
 
     run = uuid.uuid4().hex
     rows = ch.replaced_rows(known, submissions).withColumns(parts)

@@ -37,15 +37,16 @@ def part_folders(spark: SparkSession, table: str) -> dict[str, str]:
     return json.loads(current_version(spark, table) or "{}")
 
 
-def replace_parts(spark: SparkSession, table: str, rows: DataFrame, column: str) -> None:
+def replace_parts(spark: SparkSession, table: str, rows: DataFrame, column: str, balanced: bool = False) -> None:
     """Make ``rows`` the new content of all parts of ``table`` that they belong to.
 
     ``column`` holds each row's part and isn't stored with the row. Folders of earlier
-    content stay for readers that still use them.
+    content stay for readers that still use them. With ``balanced``, the rows are written as
+    they are dealt out already.
     """
     version = uuid.uuid4().hex
     path = os.path.join(table, version)
-    write_parquet(balanced_by(rows, column), path, partition_by=[column])
+    write_parquet(rows if balanced else balanced_by(rows, column), path, partition_by=[column])
     written = {part: f"{version}/{part}" for part in subfolders(spark, path)}
     try:
         publish(spark, table, json.dumps(part_folders(spark, table) | written))

@@ -1,10 +1,14 @@
-"""Submissions are dealt out before their rows are sorted or grouped."""
+"""Submissions are dealt out before their rows are sorted or grouped, to more tasks the more there are."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from staffwise.operators import as_of, changes, daily, quality
+from staffwise.plans.daily import read_current, upsert_into
 from staffwise.sources.tables import DAILY_STAFFING_SCHEMA
 
 
@@ -32,3 +36,20 @@ def test_submissions_are_not_sorted_as_they_are_read(spark, tmp_path, operator):
     spark.createDataFrame([], DAILY_STAFFING_SCHEMA).write.parquet(str(tmp_path / "rows"))
     steps = steps_before_shuffle(operator(spark.read.parquet(str(tmp_path / "rows"))))
     assert steps and not any("Aggregate" in s or "Sort" in s for s in steps)
+
+
+def test_tasks_follow_the_number_of_submissions(spark, tmp_path, monkeypatch):
+    # Made-up providers, all on one day.
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in DAILY_STAFFING_SCHEMA.fields]
+    rows = spark.range(900).select(*columns).withColumns(
+        {"provnum": F.monotonically_increasing_id().cast("string"), "workdate": F.lit(dt.date(2024, 1, 5))}
+    )
+    rows.write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    monkeypatch.setattr(daily, "ROWS_PER_TASK", 30)
+    dealt = [len(part) for part in daily.by_provider_day(rows).select("provnum").rdd.glom().collect()]
+    assert sum(dealt) == 900 and max(dealt) < 90
+    upsert_into(spark, rows, str(tmp_path / "table"))
+    stored = read_current(spark, str(tmp_path / "table"))
+    files = stored.groupBy(F.input_file_name()).count().collect()
+    assert sum(f["count"] for f in files) == 900 and max(f["count"] for f in files) < 90
