@@ -37,19 +37,23 @@ def part_folders(spark: SparkSession, table: str) -> dict[str, str]:
     return json.loads(current_version(spark, table) or "{}")
 
 
-def replace_parts(spark: SparkSession, table: str, rows: DataFrame, column: str, balanced: bool = False) -> None:
+def replace_parts(
+    spark: SparkSession, table: str, rows: DataFrame, column: str, emptied: Iterable[str] = (), balanced: bool = False
+) -> None:
     """Make ``rows`` the new content of all parts of ``table`` that they belong to.
 
-    ``column`` holds each row's part and isn't stored with the row. Folders of earlier
-    content stay for readers that still use them. With ``balanced``, the rows are written as
-    they are dealt out already.
+    ``column`` holds each row's part and isn't stored with the row. The parts ``emptied`` leave
+    the table in the same step. Folders of earlier content stay for readers that still use
+    them. With ``balanced``, the rows are written as they are dealt out already.
     """
     version = uuid.uuid4().hex
     path = os.path.join(table, version)
     write_parquet(rows if balanced else balanced_by(rows, column), path, partition_by=[column])
     written = {part: f"{version}/{part}" for part in subfolders(spark, path)}
     try:
-        publish(spark, table, json.dumps(part_folders(spark, table) | written))
+        emptied = set(emptied)
+        kept = {part: folder for part, folder in part_folders(spark, table).items() if part not in emptied}
+        publish(spark, table, json.dumps(kept | written))
     finally:
         _written_here[table].update(written.values())
 
@@ -86,7 +90,7 @@ def open_parts(spark: SparkSession, table: str, schema: StructType) -> Iterator[
             path = os.path.join(table, f"{READER}{uuid.uuid4().hex}")
             write_text(spark, path, json.dumps(list(folders.values())))
             reader = path
-        yield _read_folders(spark, table, schema, list(folders.values()))
+        yield read_folders(spark, table, schema, list(folders.values()))
     finally:
         if reader:
             remove(spark, reader)
@@ -96,10 +100,11 @@ def read_parts(spark: SparkSession, table: str, schema: StructType, parts: Itera
     """The rows of ``table``; with ``parts``, only the folders of those are listed and read."""
     folders = part_folders(spark, table)
     names = folders if parts is None else [part for part in parts if part in folders]
-    return _read_folders(spark, table, schema, [folders[name] for name in names])
+    return read_folders(spark, table, schema, [folders[name] for name in names])
 
 
-def _read_folders(spark: SparkSession, table: str, schema: StructType, folders: list[str]) -> DataFrame:
+def read_folders(spark: SparkSession, table: str, schema: StructType, folders: list[str]) -> DataFrame:
+    """The rows in ``folders`` of ``table``, as ``part_folders`` names them."""
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[os.path.join(table, folder) for folder in folders])

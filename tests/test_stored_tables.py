@@ -53,6 +53,23 @@ def test_upsert_stopped_before_its_last_step(spark, scratch_dir, monkeypatch):
     assert files and all("work_month=2024-03" in f for f in files)
 
 
+def test_few_late_rows_leave_their_month_as_it_is(spark, scratch_dir):
+    table, day = os.path.join(scratch_dir, "days"), dt.date(2024, 1, 5)
+    daily_jobs.upsert_into(spark, _days(spark, *[(str(p), day, 1.0, 5) for p in range(10)]), table, late_share=0.25)
+    first = versions.part_folders(spark, table)
+    # A correction, then one that is older than what it would replace.
+    daily_jobs.upsert_into(spark, _days(spark, ("1", day, 9.0, 6)), table, late_share=0.25)
+    daily_jobs.upsert_into(spark, _days(spark, ("2", day, 7.0, 4)), table, late_share=0.25)
+    parts = versions.part_folders(spark, table)
+    assert parts["work_month=2024-01"] == first["work_month=2024-01"] and len(parts) == 2
+    want = [(str(p), "2024-01-05", 9.0 if p == 1 else 1.0) for p in range(10)]
+    assert _hours(daily_jobs.read_current(spark, table)) == _hours(daily_jobs.read_current(spark, table, ["2024-01"])) == want
+    # With one more they are too many, and all go into the month.
+    daily_jobs.upsert_into(spark, _days(spark, ("3", day, 3.0, 6)), table, late_share=0.25)
+    assert len(versions.part_folders(spark, table)) == 1
+    assert _hours(daily_jobs.read_current(spark, table)) == [w if w[0] != "3" else ("3", "2024-01-05", 3.0) for w in want]
+
+
 def test_publishing_keeps_the_earlier_version_until_the_last_step(spark, scratch_dir):
     assert current_version(spark, scratch_dir) is None
     for version in ("first", "second\nof two lines"):
