@@ -67,7 +67,7 @@ def test_untouched_days_are_not_read_and_a_stopped_run_changes_nothing(spark, sc
     before = figures(changes.monthly_hours(spark, scratch_dir))
     read = []
     latest = d.latest_per_day
-    monkeypatch.setattr(d, "latest_per_day", lambda rows: read.append([r.provnum for r in rows.collect()]) or latest(rows))
+    monkeypatch.setattr(d, "latest_per_day", lambda days, rows=None: read.append([r.provnum for r in days.collect()]) or latest(days, rows))
     more = spark.createDataFrame([provider_day("7", 1, 3, hrs_rn_emp=1.0)], DAILY_STAFFING_SCHEMA)
 
     def stop(*_):
