staffing_level_shifts: cut a provider's days into periods with far fewer array steps

Symptom: Finding staffing shifts took 2,123 task seconds per GB of submissions, nearly all of it in Python (1,885 CPU seconds per GB).
Evidence: Over 4.1 million submissions, cutting the series was 109 of 114 task seconds. It ran about a dozen array operations for every single day, and turned every date of a series into a Python object although only the ends of periods are returned.
Fix: A period lasts at least 28 days, so the costs of 28 neighbouring days don't depend on one another and are now found in one step. Only the dates that periods begin and end on are converted. Levels that aren't finite numbers still stop the job, now with a message that says so.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1893 -> 971 s, shuffle 1.62 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 8652 -> 3907 s, shuffle 9.63 -> 9.63 GB, spill 9.03 -> 9.38 GB, read 3.25 -> 3.25 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 1342 -> 906 MB; with hot keys, at 1 GB of input CPU 1568 -> 859 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -33,17 +33,23 @@ def cut_levels(levels: np.ndarray, least_days: int = LEAST_DAYS, period_cost: fl
     levels = levels - levels.mean()
     each = period_cost * np.log(n) * np.mean(np.diff(levels) ** 2) / 2
     sums, squares = (np.concatenate([[0.0], np.cumsum(values)]) for values in (levels, levels**2))
+    if not np.isfinite(squares[-1]):
+        raise ValueError("a staffing level is not a finite number")
     slack = 1e-10 * max(squares[-1], each)  # costs this close are equal but for rounding
     # For the days from each day on: the least cost, its number of periods and where the second begins.
     cost, periods, following = np.full(n + 1, np.inf), np.zeros(n + 1, np.int64), np.full(n + 1, n)
     cost[n] = 0.0
-    for start in range(n - least_days, -1, -1):
-        ends = np.arange(start + least_days, n + 1)
-        apart = squares[ends] - squares[start] - (sums[ends] - sums[start]) ** 2 / (ends - start)
-        costs = np.maximum(apart, 0.0) + each + cost[ends]
-        close = np.flatnonzero(costs <= costs.min() + slack)
-        best = close[np.argmin(periods[ends[close]])]
-        cost[start], periods[start], following[start] = costs[best], periods[ends[best]] + 1, ends[best]
+    # No period runs from one to another of least_days neighbouring days, so their costs are found together.
+    for last in range(n - least_days, -1, -least_days):
+        starts = np.arange(max(last - least_days + 1, 0), last + 1)
+        ends = np.arange(starts[0] + least_days, n + 1)
+        days = ends - starts[:, None]
+        apart = squares[ends] - squares[starts, None] - (sums[ends] - sums[starts, None]) ** 2 / days
+        costs = np.where(days >= least_days, np.maximum(apart, 0.0) + each + cost[ends], np.inf)
+        close = costs <= costs.min(axis=1, keepdims=True) + slack
+        best = np.where(close, periods[ends], n).argmin(axis=1)
+        cost[starts] = costs[np.arange(len(starts)), best]
+        periods[starts], following[starts] = periods[ends[best]] + 1, ends[best]
     starts = [0]
     while following[starts[-1]] < n:
         starts.append(int(following[starts[-1]]))
@@ -52,15 +58,15 @@ def cut_levels(levels: np.ndarray, least_days: int = LEAST_DAYS, period_cost: fl
 
 def _periods(key: tuple, days: pa.Table) -> pa.Table:
     days = days.sort_by("workdate")
-    levels, dates = days.column("level").to_numpy(), days.column("workdate").to_pylist()
+    levels, dates = days.column("level").to_numpy(), days.column("workdate")
     starts = cut_levels(levels)
     ends = [*starts[1:], len(levels)]
     means = [float(levels[start:end].mean()) for start, end in zip(starts, ends)]
     columns = {
         "provnum": [key[0].as_py()] * len(starts),
         "period": range(1, len(starts) + 1),
-        "from_date": [dates[start] for start in starts],
-        "to_date": [dates[end - 1] for end in ends],
+        "from_date": dates.take(starts).to_pylist(),
+        "to_date": dates.take([end - 1 for end in ends]).to_pylist(),
         "days": [end - start for start, end in zip(starts, ends)],
         "mean_level": means,
         "change": [None, *(after - before for before, after in zip(means, means[1:]))],

@@ -181,6 +181,20 @@ def test_cuts_equal_those_of_trying_every_way():
         assert shifts.cut_levels(levels, 3) == cheapest_cut(levels, 3)
 
 
+def test_cuts_of_long_series():
+    rng = np.random.default_rng(5)
+    levels = np.repeat([3.0, 5.0, 4.0, 4.5], [400, 28, 350, 29]) + rng.normal(0, 0.01, 807)
+    assert shifts.cut_levels(levels) == [0, 400, 428, 778]
+    assert shifts.cut_levels(np.full(400, 3.3)) == [0]
+    assert shifts.cut_levels(np.tile([3.0, 4.0], 200)) == [0]
+
+
+@pytest.mark.parametrize("level", [np.nan, np.inf])
+def test_levels_that_are_no_numbers_are_refused(level):
+    with pytest.raises(ValueError, match="not a finite number"):
+        shifts.cut_levels(np.array([3.0] * 60 + [level]))
+
+
 def test_planted_shifts_are_found_and_bad_days_are_not(spark):
     rng = np.random.default_rng(4)
     start = dt.date(2024, 1, 1)
