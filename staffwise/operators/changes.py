refresh_marts_from_changes: deal submissions out once, in the order they are stored

Symptom: Applying 4.1 million submissions (52 MB) to new marts wrote 435 MB of shuffle data and read 404 MB.
Evidence: By stage, 162 MB went into dealing submissions out by provider and 169 MB into dealing the resulting rows out again by month and bucket, to store them. Another 31 MB prepared a join with earlier rows that a new store doesn't have, and the changes were summed twice, at 20 MB each.
Fix: Submissions and the known rows are dealt out together in the order of month, bucket and provider. Each task then sorts its provider-days and stores them from where they are. Spark is told when there are no earlier rows, so it skips that join, and the summed changes are kept for both the marts and the report.
Effect: at 1 GB of input CPU 1574 -> 1608 s, shuffle 4.52 -> 2.33 GB, spill 0.00 -> 1.66 GB, read 1.48 -> 1.58 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 537 -> 906 MB; at 6 GB of input CPU 6517 -> 5779 s, shuffle 27.00 -> 13.96 GB, spill 9.38 -> 10.47 GB, read 8.56 -> 9.36 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1591 -> 1280 s, shuffle 5.25 -> 2.78 GB, spill 0.00 -> 1.87 GB, read 1.58 -> 1.68 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 436 -> 906 MB.

@@ -21,22 +21,30 @@ from staffwise.sources.tables import DAILY_HOUR_COLUMNS
 EXACT_HOURS = "decimal(28,10)"
 
 
-def replaced_rows(known: DataFrame, submissions: DataFrame) -> DataFrame:
+def replaced_rows(known: DataFrame, submissions: DataFrame, parts: dict[str, Column] | None = None) -> DataFrame:
     """The rows that each batch of ``submissions`` made current (``sign`` 1) or replaced (-1).
 
     ``known`` holds the current rows so far, one per provider-day; those that no submission
     touches play no part. A batch is the submissions received on one date, and batches apply
     in the order of their dates. A batch that holds nothing newer than ``known`` changes nothing.
+
+    ``parts`` are columns to add that follow from the provider-day. The rows then lie in their
+    order, each task's in few of them, ready to be written by them.
     """
+    parts = parts or {}
+    day = [*parts, *DAY_KEY]
     version = F.struct("submitted_at", *TIE_ORDER)
-    batches = by_provider_day(submissions).groupBy(*DAY_KEY, F.to_date("submitted_at").alias("batch_date")).agg(F.max(version).alias("row"))
-    before = known.select(*DAY_KEY, F.lit(None).cast("date").alias("batch_date"), version.alias("row"), F.lit(0).alias("given"))
-    in_order = Window.partitionBy(*DAY_KEY).orderBy("given", "batch_date")
-    steps = batches.withColumn("given", F.lit(1)).unionByName(before).withColumn("new", F.max("row").over(in_order))
+    before = known.select(*DAILY_COLUMNS, F.lit(0).alias("given"))
+    rows = submissions.select(*DAILY_COLUMNS, F.lit(1).alias("given")).unionByName(before).withColumns(parts)
+    batch_date = F.when(F.col("given") == 1, F.to_date("submitted_at")).alias("batch_date")
+    dealt = by_provider_day(rows, 2 * submissions.count(), within=parts)  # each may meet a known row
+    batches = dealt.groupBy(*day, "given", batch_date).agg(F.max(version).alias("row"))
+    in_order = Window.partitionBy(*day).orderBy("given", "batch_date")
+    steps = batches.withColumn("new", F.max("row").over(in_order))
     steps = steps.withColumn("old", F.lag("new").over(in_order)).where("given = 1 AND NOT new <=> old")
     both = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")))
-    rows = steps.select(*DAY_KEY, "batch_date", F.inline(both)).where("row IS NOT NULL")
-    return rows.select("batch_date", "sign", *DAY_KEY, "row.*").select("batch_date", "sign", *DAILY_COLUMNS)
+    rows = steps.select(*day, "batch_date", F.inline(both)).where("row IS NOT NULL")
+    return rows.select("batch_date", "sign", *day, "row.*").select("batch_date", "sign", *DAILY_COLUMNS, *parts)
 
 
 def exact_hours(columns: Iterable[str]) -> Column:

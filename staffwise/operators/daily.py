@@ -47,7 +47,7 @@ def sorting_tasks(submissions: DataFrame, rows: int | None = None) -> int:
     return max(rows // ROWS_PER_TASK + 1, submissions.sparkSession.sparkContext.defaultParallelism)
 
 
-def by_provider_day(submissions: DataFrame, rows: int | None = None) -> DataFrame:
+def by_provider_day(submissions: DataFrame, rows: int | None = None, within: Iterable[str] = ()) -> DataFrame:
     """``submissions`` with all rows of a provider-day in one partition.
 
     Hardly any provider-day is submitted twice, so an aggregate over them shrinks nothing
@@ -55,8 +55,14 @@ def by_provider_day(submissions: DataFrame, rows: int | None = None) -> DataFram
     the rows are sorted once. All days of a provider, a few thousand at most, stay together:
     their names and places repeat and so take little room in the shuffle. ``rows`` is as in
     ``sorting_tasks``.
+
+    ``within`` names columns that follow from the provider-day, such as its month. Rows are then
+    dealt out in their order, so that a job can write them by these columns from where they are.
     """
-    return submissions.repartition(sorting_tasks(submissions, rows), "provnum")
+    tasks = sorting_tasks(submissions, rows)
+    if within:
+        return submissions.repartitionByRange(tasks, *within, "provnum")
+    return submissions.repartition(tasks, "provnum")
 
 
 def latest_per_day(submissions: DataFrame, rows: int | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from staffwise.functions import month_of
 from staffwise.operators import changes as ch
 from staffwise.operators import daily as d
 from staffwise.operators.curate import ORG
-from staffwise.session import run_folder
+from staffwise.session import checkpoint_root, run_folder
 from staffwise.sources import daily_staffing, write_parquet
 from staffwise.sources.files import balanced_by, current_version, publish, subfolders
 from staffwise.sources.tables import DAILY_STAFFING_SCHEMA
@@ -46,7 +46,7 @@ def _parts(buckets: int) -> dict[str, Column]:
 def _versions(spark: SparkSession, store: str, runs: list[str]) -> DataFrame:
     """All rows that ``runs`` made current or replaced; folders of unfinished runs are passed over."""
     if not runs:
-        return spark.createDataFrame([], VERSIONS)
+        return spark.createDataFrame([], VERSIONS).limit(0)  # tells Spark to skip what would be joined with it
     return spark.read.schema(VERSIONS).parquet(os.path.join(store, "versions")).where(F.col("run").isin(runs))
 
 
@@ -72,10 +72,10 @@ def apply_submissions(spark: SparkSession, submissions: DataFrame, store: str) -
     known = d.latest_per_day(resubmitted, rows=submissions.count())
 
     run = uuid.uuid4().hex
-    rows = ch.replaced_rows(known, submissions).withColumns(parts)
     path = os.path.join(store, "versions", f"run={run}")
-    write_parquet(balanced_by(rows, *parts), path, partition_by=list(parts))
-    changes = ch.mart_changes(_versions(spark, store, [run]))
+    write_parquet(ch.replaced_rows(known, submissions, parts), path, partition_by=list(parts))
+    checkpoint_root(spark)
+    changes = ch.mart_changes(_versions(spark, store, [run])).checkpoint()  # the marts and the caller take them
 
     months = {month for month, _ in touched}
     old = _read_marts(spark, store, [folder for month, folder in state["marts"].items() if month in months])

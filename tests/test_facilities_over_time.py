@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staffwise.operators import as_of, shifts
 from staffwise.operators import daily as d
+from staffwise.operators.changes import replaced_rows
 from staffwise.operators.groups import lowest_connected
 from staffwise.operators.identity import link_facility_identities, similar_names
 from staffwise.plans import changes, facility_sql
@@ -61,6 +62,24 @@ def test_a_correction_moves_a_day_between_facility_months(spark, scratch_dir):
     assert [tuple(r) for r in changes.monthly_hours(spark, scratch_dir).collect()] == [("1", "B", "TX", "2024-01", 18.2, 2.0, 20.0)]
 
 
+def test_replaced_rows_are_dealt_out_once_to_be_stored(spark, monkeypatch):
+    # Made-up submissions: one twice, some corrected by a later batch, and days without a number, name or date.
+    rows = [provider_day(str(n), day, 2) for n in range(40) for day in range(1, 11)]
+    rows += [rows[0], provider_day("1", 1, 3, mdscensus=None), provider_day("2", 1, 3, provname=None)]
+    rows += [provider_day(None, 1, received) for received in (2, 3)] + [provider_day("3", 1, 2, workdate=None)]
+    submissions = spark.createDataFrame(rows, DAILY_STAFFING_SCHEMA)
+    known = spark.createDataFrame([provider_day("1", 1, 1), provider_day("5", 1, 9), provider_day(None, 1, 1)], DAILY_STAFFING_SCHEMA)
+    expected = replaced_rows(known, submissions).withColumns(changes._parts(8))
+    monkeypatch.setattr(d, "ROWS_PER_TASK", 30)
+    stored = replaced_rows(known, submissions, changes._parts(8))
+    assert stored._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted(map(str, stored.collect())) == sorted(map(str, expected.collect()))
+    assert stored.where("provnum IS NULL").count() == 4 and stored.where("provnum = '5' AND workdate = '2024-01-01'").count() == 0
+    pieces = stored.select("work_month", "bucket", F.spark_partition_id().alias("task")).distinct().collect()
+    tasks = {r.task for r in pieces}
+    assert len(tasks) > 13 and len(pieces) < 9 + len(tasks)
+
+
 def test_untouched_days_are_not_read_and_a_stopped_run_changes_nothing(spark, scratch_dir, monkeypatch):
     days = spark.createDataFrame([provider_day(str(n), 1, 2) for n in range(20)], DAILY_STAFFING_SCHEMA)
     changes.apply_submissions(spark, days, scratch_dir)
